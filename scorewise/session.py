@@ -57,6 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Use ``path`` as the shared folder only when the session names none."""
+    if not (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(path)
+    return shared_dir(spark)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/scorewise/{purpose}-{uuid.uuid4().hex[:12]}"
