@@ -32,11 +32,11 @@ def ieee_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
     A positive number over zero is +Infinity, a negative one -Infinity, and
     0/0 or a NaN input gives 1. NULL when either side is NULL. The sign of a
-    zero denominator counts as in IEEE division (5 / -0.0 is -Infinity);
-    ``atan2(0, d)`` is positive exactly for a negative zero.
+    zero denominator counts as in IEEE division (5 / -0.0 is -Infinity); a
+    negative zero is the only zero whose text starts with a minus sign.
     """
     n, d = _col(numerator), _col(denominator)
-    signed_inf = F.when(F.atan2(F.lit(0.0), d) > 0, F.lit(-_INF)).otherwise(F.lit(_INF))
+    signed_inf = F.when(d.cast("string").startswith("-"), F.lit(-_INF)).otherwise(F.lit(_INF))
     ratio = F.when(d == 0, n * signed_inf).otherwise(n / d)
     return F.nanvl(ratio, F.lit(1.0))
 

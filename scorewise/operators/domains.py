@@ -35,6 +35,15 @@ class Derived:
             return row_sum(*self.terms)
         raise ValueError(f"unknown derived kind {self.kind!r}")
 
+    def sql(self) -> str:
+        """The same expression as Spark SQL text (for saved pipelines)."""
+        if self.kind == "ratio":
+            numerator, denominator = self.terms
+            return f"try_divide(`{numerator}`, `{denominator}`)"
+        if self.kind == "sum":
+            return "(" + " + ".join(f"`{t}`" for t in self.terms) + ")"
+        raise ValueError(f"unknown derived kind {self.kind!r}")
+
 
 @dataclass(frozen=True)
 class DomainSpec:
@@ -84,6 +93,18 @@ class DomainSpec:
             cols.append(c.alias(f))
         return cols
 
+    def feature_sql(self, mode: str) -> list[str]:
+        """The features as Spark SQL expressions, in vector order, filled."""
+        fill = self.fill_for(mode)
+        out = []
+        for f in self.features:
+            e = self.derived[f].sql() if f in self.derived else f"`{f}`"
+            if fill is not None:
+                v = f"CAST({float(fill)!r} AS DOUBLE)"
+                e = f"nanvl(coalesce({e}, {v}), {v})"
+            out.append(e)
+        return out
+
     def feature_array(self, mode: str) -> Column:
         """All features of the domain as one ``array<double>``, in order."""
         return F.array(*self.feature_columns(mode))

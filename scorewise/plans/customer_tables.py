@@ -124,3 +124,135 @@ def read_catalog_table(spark: SparkSession, data_dir: str, table: str = "trainin
     if not spark.catalog.tableExists(table):
         read_table(spark, data_dir, table).createOrReplaceTempView(table)
     return feat.customer_table_arrays(spark.table(table), table)
+
+
+# Expected results in DuckDB SQL over the same tables (views named as the
+# tables), written independently of the Spark code above as a cross-check.
+
+RATIO_FEATURES_SQL = """
+SELECT cust_id,
+  ord_success_order_amount / nullif(ord_success_order_count, 0) AS ord_success_order_price,
+  ord_success_first_class_order_amount / nullif(ord_success_first_class_order_count, 0) AS ord_success_first_class_order_price,
+  ord_success_aboard_order_amount / nullif(ord_success_aboard_order_count, 0) AS ord_success_aboard_order_price,
+  ord_success_flt_first_class_order_amount / nullif(ord_success_flt_first_class_order_count, 0) AS ord_success_flt_first_class_order_price,
+  ord_success_flt_aboard_order_amount / nullif(ord_success_flt_aboard_order_count, 0) AS ord_success_flt_aboard_order_price,
+  ord_success_flt_order_amount / nullif(ord_success_flt_order_count, 0) AS ord_success_flt_order_price,
+  ord_success_htl_first_class_order_amount / nullif(ord_success_htl_first_class_order_count, 0) AS ord_success_htl_first_class_order_price,
+  ord_success_htl_aboard_order_amount / nullif(ord_success_htl_aboard_order_count, 0) AS ord_success_htl_aboard_order_price,
+  ord_success_htl_order_amount / nullif(ord_success_htl_order_count, 0) AS ord_success_htl_order_price,
+  ord_success_trn_order_amount / nullif(ord_success_trn_order_count, 0) AS ord_success_trn_order_price,
+  bil_paysord_count / nullif(bil_payord_count, 0) AS bil_pays_ratio,
+  bil_paysord_credit_count / nullif(bil_payord_credit_count, 0) AS bil_pays_credit_ratio,
+  bil_paysord_debit_count / nullif(bil_payord_debit_count, 0) AS bil_pays_debit_ratio
+FROM training_rows
+"""
+
+BALANCE_SUM_SQL = """
+SELECT cust_id, cap_tmoney_balance + cap_wallet_balance + cap_wallet_balance AS cap_balance
+FROM training_rows
+"""
+
+IEEE_RATIO_SQL = """
+SELECT cust_id,
+  CASE
+    WHEN ord_success_htl_order_amount IS NULL OR ord_success_htl_order_count IS NULL THEN NULL
+    WHEN isnan(ord_success_htl_order_amount) OR isnan(ord_success_htl_order_count) THEN 1.0
+    WHEN ord_success_htl_order_count = 0 AND ord_success_htl_order_amount = 0 THEN 1.0
+    WHEN ord_success_htl_order_count = 0 AND ord_success_htl_order_amount > 0 THEN 'Infinity'::DOUBLE
+    WHEN ord_success_htl_order_count = 0 THEN '-Infinity'::DOUBLE
+    WHEN isnan(ord_success_htl_order_amount / ord_success_htl_order_count) THEN 1.0
+    ELSE ord_success_htl_order_amount / ord_success_htl_order_count
+  END AS ratio
+FROM training_rows
+"""
+
+LABEL_BALANCE_SQL = """
+SELECT uid_flag, count(*) AS n, uid_flag > 0.5 AS is_positive
+FROM training_rows GROUP BY uid_flag
+"""
+
+DUPLICATE_TRAINING_ROWS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT * FROM training_rows
+)
+SELECT t.cust_id, t.n_rows, v.n_versions, v.n_versions = 1 AS identical
+FROM (SELECT cust_id, count(*) AS n_rows FROM training_rows GROUP BY cust_id HAVING count(*) > 1) t
+JOIN (SELECT cust_id, count(*) AS n_versions FROM versions GROUP BY cust_id) v USING (cust_id)
+"""
+
+FEATURES_RELATION_SQL = """
+SELECT cust_id, uid_flag, com_passenger_count, com_idno_count, com_mobile_count,
+       ord_success_order_cmobile_count
+FROM training_rows
+"""
+
+FEATURES_INTERACTION_SQL = """
+SELECT cust_id, uid_flag, voi_complaint_count, voi_complrefund_count, voi_comment_count,
+       acc_loginday_count, pro_validpoints, pro_base_active, pro_platform_profits,
+       pro_customervalue
+FROM training_rows
+"""
+
+FEATURES_PEOPLE_SQL = """
+SELECT cust_id, uid_flag, uid_grade, uid_dealorders, uid_emailvalid, uid_age, uid_mobilevalid,
+       uid_addressvalid, uid_isindentify, uid_authenticated_days, uid_signupdays,
+       uid_signmonths, uid_lastlogindays, uid_samemobile, ord_success_order_cmobile_count,
+       com_mobile_count, pro_generous_stingy_tag, pro_base_active, pro_customervalue,
+       pro_phone_type, pro_validpoints, pro_htl_consuming_capacity
+FROM training_rows
+"""
+
+# Missing (NULL or NaN) becomes the fill value F; used by the filled domains.
+_FILLED = "CASE WHEN ({e}) IS NULL OR isnan({e}) THEN {f} ELSE ({e}) END"
+
+
+def _consume_sql(key: str, label: str | None, table: str, fill: str) -> str:
+    raw = ["pro_advanced_date", "pro_htl_star_prefer", "pro_platform_profits",
+           "ord_success_max_order_amount", "ord_success_avg_leadtime", "ord_cancel_order_count",
+           "ord_success_order_type_count", "ord_success_order_acity_count",
+           "ord_success_flt_last_order_days", "ord_success_flt_max_order_amount",
+           "ord_success_flt_avg_order_pricerate", "ord_success_flt_order_acity_count",
+           "ord_success_htl_last_order_days", "ord_success_htl_max_order_amount",
+           "ord_success_htl_order_refund_ratio", "ord_success_htl_guarantee_order_count",
+           "ord_success_htl_noshow_order_count", "ord_cancel_htl_order_count",
+           "ord_success_trn_last_order_days"]
+    prices = ["ord_success", "ord_success_first_class", "ord_success_aboard",
+              "ord_success_flt_first_class", "ord_success_flt_aboard", "ord_success_flt",
+              "ord_success_htl_first_class", "ord_success_htl_aboard", "ord_success_htl",
+              "ord_success_trn"]
+    cols = [f"{_FILLED.format(e=c, f=fill)} AS {c}" for c in raw]
+    cols += [f"{_FILLED.format(e=f'{p}_order_amount / nullif({p}_order_count, 0)', f=fill)} "
+             f"AS {p}_order_price" for p in prices]
+    head = f"{key}, {label}, " if label else f"{key}, "
+    return f"SELECT {head}{', '.join(cols)} FROM {table}"
+
+
+FEATURES_CONSUME_TRAIN_SQL = _consume_sql("cust_id", "uid_flag", "training_rows", "-1.0")
+FEATURES_CONSUME_SCORE_SQL = _consume_sql("id", None, "scoring_rows", "0.0")
+
+FEATURES_FINANCE_SQL = "SELECT cust_id, uid_flag, " + ", ".join(
+    f"{_FILLED.format(e=e, f='0.0')} AS {n}" for n, e in [
+        ("voi_complrefund_count", "voi_complrefund_count"),
+        ("fai_lackbalance", "fai_lackbalance"),
+        ("bil_refundord_count", "bil_refundord_count"),
+        ("bil_ordertype_count", "bil_ordertype_count"),
+        ("bil_platform_count", "bil_platform_count"),
+        ("pro_htl_star_prefer", "pro_htl_star_prefer"),
+        ("pro_htl_consuming_capacity", "pro_htl_consuming_capacity"),
+        ("pro_phone_type", "pro_phone_type"),
+        ("ord_success_max_order_amount", "ord_success_max_order_amount"),
+        ("ord_total_order_amount", "ord_total_order_amount"),
+        ("ord_success_flt_first_class_order_count", "ord_success_flt_first_class_order_count"),
+        ("ord_success_trn_max_order_amount", "ord_success_trn_max_order_amount"),
+        ("ord_success_htl_first_class_order_count", "ord_success_htl_first_class_order_count"),
+        ("ord_success_htl_max_order_amount", "ord_success_htl_max_order_amount"),
+        ("ord_success_aboard_order_count", "ord_success_aboard_order_count"),
+        ("cap_balance", "cap_tmoney_balance + cap_wallet_balance + cap_wallet_balance"),
+        ("ord_success_htl_aboard_order_price",
+         "ord_success_htl_aboard_order_amount / nullif(ord_success_htl_aboard_order_count, 0)"),
+        ("ord_success_first_class_order_price",
+         "ord_success_first_class_order_amount / nullif(ord_success_first_class_order_count, 0)"),
+        ("bil_pays_debit_ratio", "bil_paysord_debit_count / nullif(bil_payord_debit_count, 0)"),
+        ("bil_pays_credit_ratio", "bil_paysord_credit_count / nullif(bil_payord_credit_count, 0)"),
+        ("bil_pays_ratio", "bil_paysord_count / nullif(bil_payord_count, 0)"),
+    ]) + " FROM training_rows"

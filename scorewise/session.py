@@ -9,6 +9,7 @@ them after another one is lost.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,17 +45,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir`` (session setting) or the context's
-    checkpoint folder. There is no fallback to a machine-local folder.
+    checkpoint folder. Only a session running in local mode, where every
+    task runs on this machine, gets a fresh local folder when none is set;
+    on a cluster an unset folder is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example on the cluster file system)")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (for example on the cluster file system)")
+        path = tempfile.mkdtemp(prefix="scorewise-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
