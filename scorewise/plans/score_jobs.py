@@ -140,3 +140,79 @@ def refuse_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((d, first_ok, second_refused, kept))
     return spark.createDataFrame(
         rows, "domain string, first_ok boolean, second_refused boolean, rows_kept bigint")
+
+
+# Expected results in DuckDB SQL over the same tables (views named as the
+# tables), written independently of the Spark code above as a cross-check.
+
+_CURRENT_CTE = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, domain
+                               ORDER BY scored_at DESC, run_id DESC, score DESC) AS rn
+  FROM domain_scores
+  WHERE domain IN ('consume', 'finance', 'interaction', 'people', 'relation')
+), cur AS (
+  SELECT id, domain, score, run_id, scored_at FROM ranked WHERE rn = 1
+), wide AS (
+  SELECT id,
+    max(score) FILTER (WHERE domain = 'consume') AS score_consuming,
+    max(score) FILTER (WHERE domain = 'finance') AS score_fanacial,
+    max(score) FILTER (WHERE domain = 'interaction') AS score_interaction,
+    max(score) FILTER (WHERE domain = 'people') AS score_people,
+    max(score) FILTER (WHERE domain = 'relation') AS score_relation
+  FROM cur GROUP BY id
+), composite AS (
+  SELECT *, score_people * 0.3 + score_consuming * 0.25 + score_fanacial * 0.2
+            + score_interaction * 0.15 + score_relation * 0.1 AS score_all
+  FROM wide
+)
+"""
+
+MERGE_SCORE_RUNS_SQL = _CURRENT_CTE + "SELECT * FROM cur"
+
+COMBINE_DOMAIN_SCORES_SQL = _CURRENT_CTE + "SELECT * FROM composite"
+
+MERGE_DOMAIN_SCORES_SQL = _CURRENT_CTE + """
+SELECT *, CAST((score_consuming IS NOT NULL)::INT + (score_fanacial IS NOT NULL)::INT
+  + (score_interaction IS NOT NULL)::INT + (score_people IS NOT NULL)::INT
+  + (score_relation IS NOT NULL)::INT AS INTEGER) AS n_domains
+FROM wide
+"""
+
+MISSING_DOMAIN_SCORES_SQL = _CURRENT_CTE + """
+SELECT i.id, d.domain
+FROM (SELECT DISTINCT id FROM cur) i
+CROSS JOIN (VALUES ('consume'), ('finance'), ('interaction'), ('people'), ('relation')) d(domain)
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.id = i.id AND c.domain = d.domain)
+"""
+
+SCORES_OUT_OF_RANGE_SQL = _CURRENT_CTE + """
+SELECT id, domain, score, run_id FROM cur WHERE isnan(score) OR score < 350 OR score > 850
+"""
+
+SCORE_BAND_DISTRIBUTION_SQL = _CURRENT_CTE + """
+SELECT domain, 50 * floor(score / 50) AS band_start, count(*) AS n
+FROM cur WHERE NOT isnan(score) GROUP BY ALL
+"""
+
+CLAMP_SCORES_SQL = _CURRENT_CTE + """
+SELECT id, domain,
+  CASE WHEN isnan(score) THEN score WHEN score < 350 THEN 350.0
+       WHEN score > 850 THEN 850.0 ELSE score END AS score,
+  NOT isnan(score) AND (score < 350 OR score > 850) AS clamped
+FROM cur
+"""
+
+PREVIEW_SCORES_SQL = _CURRENT_CTE + "SELECT * FROM composite ORDER BY id LIMIT 10"
+
+COMPARE_WITH_PREVIOUS_SCORE_SQL = _CURRENT_CTE + """
+SELECT c.id, p.previous, c.score_all, c.score_all - p.previous AS delta
+FROM composite c
+JOIN (SELECT id, max(score) AS previous FROM scoring_rows WHERE score IS NOT NULL GROUP BY id) p
+  USING (id)
+WHERE c.score_all IS NOT NULL
+"""
+
+WRITE_DOMAIN_SCORES_SQL = _CURRENT_CTE + "SELECT id, domain, score FROM cur"
+
+READ_DOMAIN_SCORES_SQL = WRITE_DOMAIN_SCORES_SQL

@@ -6,6 +6,7 @@ The folder holding the sf0.001, sf0.01 and sf0.1 data sets comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -72,8 +73,10 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
-    if isinstance(v, pd.Timestamp):
-        return ("ts", v.tz_localize(None) if v.tzinfo else v)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("ts", pd.Timestamp(v))
     try:
         if pd.isna(v):
             return ("null",)
