@@ -256,3 +256,35 @@ FEATURES_FINANCE_SQL = "SELECT cust_id, uid_flag, " + ", ".join(
         ("bil_pays_credit_ratio", "bil_paysord_credit_count / nullif(bil_payord_credit_count, 0)"),
         ("bil_pays_ratio", "bil_paysord_count / nullif(bil_payord_count, 0)"),
     ]) + " FROM training_rows"
+
+FILL_MISSING_FEATURES_SQL = """
+SELECT cust_id,
+  list_transform(vals, lambda x: CASE WHEN x IS NULL OR isnan(x) THEN 0.0 ELSE x END) AS attrs,
+  uid_flag
+FROM (SELECT cust_id, uid_flag, list_value(*COLUMNS(* EXCLUDE (cust_id, uid_flag))) AS vals
+      FROM training_rows)
+"""
+
+READ_CATALOG_TABLE_SQL = """
+SELECT cust_id, list_value(*COLUMNS(* EXCLUDE (cust_id, uid_flag))) AS attrs, uid_flag AS tail
+FROM training_rows
+"""
+
+ATTRIBUTE_PROFILE_SQL = """
+WITH names AS (
+  SELECT list(column_name ORDER BY column_index) AS n, list(column_index ORDER BY column_index) AS p
+  FROM duckdb_columns()
+  WHERE table_name = 'training_rows' AND column_name NOT IN ('cust_id', 'uid_flag')
+), long AS (
+  SELECT unnest(n) AS attribute, CAST(unnest(p) AS INTEGER) AS position, unnest(vals) AS value
+  FROM (SELECT list_value(*COLUMNS(* EXCLUDE (cust_id, uid_flag))) AS vals FROM training_rows) t,
+       names
+)
+SELECT attribute, position, count(*) AS n_rows,
+  count(*) FILTER (WHERE value IS NULL) AS n_null,
+  count(*) FILTER (WHERE isnan(value)) AS n_nan,
+  min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+  max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+  avg(value) FILTER (WHERE NOT isnan(value)) AS mean
+FROM long GROUP BY attribute, position
+"""

@@ -436,3 +436,67 @@ def cross_validate_domain(spark: SparkSession, data_dir: str, domain: str = "rel
     report = ev.holdout_report(pairs, ["fold", "model"])
     return report.select(F.col("fold").cast("int"), "model", F.col("n").alias("n_eval"),
                          "area_under_roc")
+
+
+# Expected results in DuckDB SQL over the same tables (views named as the
+# tables), written independently of the Spark code above as a cross-check.
+
+HOLDOUT_SPLIT_SQL = """
+SELECT cust_id,
+  CASE WHEN ('0x' || substr(md5('42:' || CAST(cust_id AS VARCHAR)), 1, 8))::UBIGINT < 3221225472
+       THEN 'train' ELSE 'holdout' END AS side
+FROM training_rows
+"""
+
+_FINANCE_TERMS = [
+    "voi_complrefund_count", "fai_lackbalance", "bil_refundord_count", "bil_ordertype_count",
+    "bil_platform_count", "pro_htl_star_prefer", "pro_htl_consuming_capacity",
+    "pro_phone_type", "ord_success_max_order_amount", "ord_total_order_amount",
+    "ord_success_flt_first_class_order_count", "ord_success_trn_max_order_amount",
+    "ord_success_htl_first_class_order_count", "ord_success_htl_max_order_amount",
+    "ord_success_aboard_order_count",
+    "cap_tmoney_balance + cap_wallet_balance + cap_wallet_balance",
+    "ord_success_htl_aboard_order_amount / nullif(ord_success_htl_aboard_order_count, 0)",
+    "ord_success_first_class_order_amount / nullif(ord_success_first_class_order_count, 0)",
+    "bil_paysord_debit_count / nullif(bil_payord_debit_count, 0)",
+    "bil_paysord_credit_count / nullif(bil_payord_credit_count, 0)",
+    "bil_paysord_count / nullif(bil_payord_count, 0)",
+]
+# Missing (NULL or NaN) finance features become 0.
+_FINANCE_LIST = "[" + ", ".join(
+    f"CASE WHEN ({t}) IS NULL OR isnan({t}) THEN 0.0 ELSE ({t}) END" for t in _FINANCE_TERMS) + "]"
+
+ASSEMBLE_LABELED_VECTORS_SQL = f"""
+SELECT cust_id, uid_flag AS label, {_FINANCE_LIST} AS features
+FROM training_rows WHERE uid_flag IS NOT NULL
+"""
+
+ASSEMBLE_VECTORS_SQL = f"SELECT id, {_FINANCE_LIST} AS features FROM scoring_rows"
+
+_STATS = f"""
+WITH v AS (SELECT {_FINANCE_LIST} AS features FROM training_rows WHERE uid_flag IS NOT NULL),
+u AS (SELECT unnest(range(1, 22)) AS position, unnest(features) AS x FROM v),
+s AS (SELECT position, avg(x) AS mean,
+             CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(x) END AS std
+      FROM u GROUP BY position)
+"""
+
+SCALER_FIT_SQL = _STATS + """
+SELECT 'finance' AS domain, CAST(position AS INTEGER) AS position,
+  ['voi_complrefund_count', 'fai_lackbalance', 'bil_refundord_count', 'bil_ordertype_count',
+   'bil_platform_count', 'pro_htl_star_prefer', 'pro_htl_consuming_capacity', 'pro_phone_type',
+   'ord_success_max_order_amount', 'ord_total_order_amount',
+   'ord_success_flt_first_class_order_count', 'ord_success_trn_max_order_amount',
+   'ord_success_htl_first_class_order_count', 'ord_success_htl_max_order_amount',
+   'ord_success_aboard_order_count', 'cap_balance', 'ord_success_htl_aboard_order_price',
+   'ord_success_first_class_order_price', 'bil_pays_debit_ratio', 'bil_pays_credit_ratio',
+   'bil_pays_ratio'][position] AS feature, mean, std
+FROM s
+"""
+
+SCALER_APPLY_SQL = _STATS + f"""
+, l AS (SELECT list(mean ORDER BY position) AS means, list(std ORDER BY position) AS stds FROM s)
+SELECT id, list_transform({_FINANCE_LIST},
+  lambda x, i: CASE WHEN stds[i] = 0 THEN 0.0 ELSE (x - means[i]) / stds[i] END) AS features
+FROM scoring_rows, l
+"""
