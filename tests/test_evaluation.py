@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from scorewise.operators import evaluation as ev
 from scorewise.operators import positional
 from scorewise.plans import evaluation_jobs as ej
@@ -35,17 +35,11 @@ PAIRS = ("pair_id long, run_id string, domain string, model string, cust_id long
          "label double, prediction double")
 
 
-def _folder(scale):
-    folder = data_dir(scale)
-    if not os.path.exists(folder):
-        folder = os.path.join(os.path.dirname(data_dir("sf0.001")), scale)
-    return folder
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_matches_sql(spark, name, scale):
-    folder = _folder(scale)
+    folder = data_dir(scale)
     assert_same_rows(getattr(ej, name)(spark, folder), duck(folder, SQL_CASES[name]))
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from scorewise.functions.arith import fill_missing, ieee_ratio, safe_ratio
 from scorewise.operators import features as feat
 from scorewise.plans import customer_tables as ct
@@ -34,8 +34,6 @@ SCALES = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    if not os.path.exists(folder):
-        folder = os.path.join(os.path.dirname(data_dir("sf0.001")), scale)
     actual = getattr(ct, name)(spark, folder)
     assert_same_rows(actual, duck(folder, SQL_CASES[name]))
 

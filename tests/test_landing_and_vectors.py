@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from scorewise.plans import customer_tables as ct
 from scorewise.plans import landing_jobs as lj
 from scorewise.plans import model_jobs as mj
@@ -29,18 +29,12 @@ SQL_CASES = {
 }
 
 
-def _folder(scale):
-    folder = data_dir(scale)
-    if not os.path.exists(folder):
-        folder = os.path.join(os.path.dirname(data_dir("sf0.001")), scale)
-    return folder
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("case", sorted(SQL_CASES, key=lambda k: k[1]), ids=lambda k: k[1])
 def test_matches_sql(spark, case, scale):
     module, name = case
-    folder = _folder(scale)
+    folder = data_dir(scale)
     if name in ("read_catalog_table",):
         spark.catalog.dropTempView("training_rows")
     assert_same_rows(getattr(module, name)(spark, folder), duck(folder, SQL_CASES[case]),

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from scorewise.operators import scores as sc
 from scorewise.plans import score_jobs as sj
 from scorewise.sources import score_store, storage
@@ -27,17 +27,11 @@ SQL_CASES = {
 }
 
 
-def _folder(scale):
-    folder = data_dir(scale)
-    if not os.path.exists(folder):
-        folder = os.path.join(os.path.dirname(data_dir("sf0.001")), scale)
-    return folder
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_matches_sql(spark, name, scale):
-    folder = _folder(scale)
+    folder = data_dir(scale)
     assert_same_rows(getattr(sj, name)(spark, folder), duck(folder, SQL_CASES[name]))
 
 
