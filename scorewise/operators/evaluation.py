@@ -43,12 +43,11 @@ def threshold_table(pairs: DataFrame, group=GROUP, score: str = "prediction",
     ``pos_total``, ``neg_total`` and ``n_thr`` (number of thresholds)."""
     counts = threshold_counts(pairs, group, score, label, positive).withColumn("one", F.lit(1))
     cum = running_totals(counts, list(group), "threshold", ["n_pos", "n_neg", "one"],
-                         descending=True, n_ranges=n_ranges)
-    totals = counts.groupBy(*group).agg(F.sum("n_pos").alias("pos_total"), F.sum("n_neg").alias("neg_total"),
-                                        F.count(F.lit(1)).alias("n_thr"))
-    return cum.join(totals, list(group)).select(
+                         descending=True, n_ranges=n_ranges, with_totals=True)
+    return cum.select(
         *group, "threshold", F.col("n_pos_cum").alias("tp"), F.col("n_neg_cum").alias("fp"),
-        "n_pos", "n_neg", F.col("one_cum").alias("k"), "pos_total", "neg_total", "n_thr")
+        "n_pos", "n_neg", F.col("one_cum").alias("k"), F.col("n_pos_total").alias("pos_total"),
+        F.col("n_neg_total").alias("neg_total"), F.col("one_total").alias("n_thr"))
 
 
 def with_rates(t: DataFrame) -> DataFrame:

@@ -26,9 +26,11 @@ BUCKET = "_range_bucket"
 
 def running_totals(df: DataFrame, group_cols: list[str], key: str, value_cols: list[str],
                    descending: bool = False, n_ranges: int | None = None,
-                   suffix: str = "_cum") -> DataFrame:
+                   suffix: str = "_cum", with_totals: bool = False) -> DataFrame:
     """Add ``<value><suffix>``: the inclusive running sum of each value column
-    within its group, in ``key`` order (descending if asked)."""
+    within its group, in ``key`` order (descending if asked). With
+    ``with_totals`` also add ``<value>_total``, the group's sum, taken from
+    the small bucket-total table rather than another pass over the data."""
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,11 +46,14 @@ def running_totals(df: DataFrame, group_cols: list[str], key: str, value_cols: l
                                                        for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
     offsets = totals.select(*group_cols, BUCKET, *[
         F.coalesce(F.sum(f"{v}_bucket").over(before), F.lit(0)).alias(f"{v}_offset")
-        for v in value_cols])
+        for v in value_cols], *[
+        F.sum(f"{v}_bucket").over(whole).alias(f"{v}_total") for v in value_cols])
 
     joined = local.join(offsets, [*group_cols, BUCKET])
     return joined.select(
         *[c for c in df.columns],
-        *[(F.col(f"{v}_local") + F.col(f"{v}_offset")).alias(f"{v}{suffix}") for v in value_cols])
+        *[(F.col(f"{v}_local") + F.col(f"{v}_offset")).alias(f"{v}{suffix}") for v in value_cols],
+        *([F.col(f"{v}_total") for v in value_cols] if with_totals else []))

@@ -112,6 +112,13 @@ def approx_attribute_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.attribute_quantiles(_training(spark, data_dir))
 
 
+def approx_attribute_quantiles_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1%, median and 99% of every attribute of the customers to
+    score, to compare them with the labelled population before scoring."""
+    _key, attributes, _tail = CUSTOMER_TABLES["scoring_rows"]
+    return feat.attribute_quantiles(_scoring(spark, data_dir), attributes)
+
+
 def read_catalog_table(spark: SparkSession, data_dir: str, table: str = "training_rows") -> DataFrame:
     """A whole customer table by name, as (cust_id, attrs, tail).
 
