@@ -103,12 +103,14 @@ def _as_double(x: Column) -> Column:
     return x.try_cast("double")
 
 
-def typed_rows(classified: DataFrame, layout: str, only_ok: bool = True) -> DataFrame:
+def typed_rows(classified: DataFrame, layout: str, only_ok: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Good lines as typed rows.
 
     Training: ``line_id``, ``attrs`` (fields 1-122), ``uid_flag`` (field 123).
     Scoring: ``line_id``, ``id`` (first field's trimmed text, as ids can
     exceed 2^53), ``attrs`` (fields 2-123), ``score`` (field 124).
+    Columns named in ``keep`` (such as ``source_file``) are carried along.
     """
     ok = classified.where(F.col("status") == "ok") if only_ok else classified
     fields = _trimmed_fields(F.col("line"))
@@ -119,13 +121,13 @@ def typed_rows(classified: DataFrame, layout: str, only_ok: bool = True) -> Data
         return ok.select(
             "line_id",
             F.transform(F.slice(fields, 1, n_attr), _as_double).alias("attrs"),
-            _as_double(fields[n_attr]).alias(LABEL))
+            _as_double(fields[n_attr]).alias(LABEL), *keep)
     n_attr = len(SCORING_ATTRIBUTES)
     return ok.select(
         "line_id",
         fields[0].alias("id"),
         F.transform(F.slice(fields, 2, n_attr), _as_double).alias("attrs"),
-        _as_double(fields[n_attr + 1]).alias("score"))
+        _as_double(fields[n_attr + 1]).alias("score"), *keep)
 
 
 def fail_on_bad_lines(classified: DataFrame) -> DataFrame:

@@ -84,9 +84,8 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, out: str, checkpoin
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         classified = landing.classify_lines(batch, layout).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            typed = landing.typed_rows(classified, layout)
-            prov = classified.where(F.col("status") == "ok").select("line_id", "source_file", "line_no")
-            _write_batch(typed.join(prov, "line_id"), out, "typed", batch_id)
+            typed = landing.typed_rows(classified, layout, keep=("source_file", "line_no"))
+            _write_batch(typed, out, "typed", batch_id)
             _write_batch(classified.where(F.col("status") == "bad").select(
                 "line_id", "source_file", "line_no", "line", "reason", "bad_field"),
                 out, "quarantine", batch_id)
