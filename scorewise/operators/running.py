@@ -6,7 +6,11 @@ one run) that task becomes the job. Instead:
 
 1. range-partition the rows on ``(group, key)`` into ``n`` balanced ranges;
    each range is a contiguous slice of the global order, and the range
-   number (``spark_partition_id``) is recorded as a bucket;
+   number (``spark_partition_id``) is recorded as a bucket. The bucketed
+   rows are checkpointed once to the shared checkpoint folder: the steps
+   below read them twice, and two separately planned range exchanges
+   (pruned to different columns, or fed by differently coalesced inputs)
+   need not draw the same range boundaries;
 2. take running sums inside each (group, bucket) — a bucket is about
    ``1 / n`` of the data;
 3. add per-(group, bucket) offsets: the totals of the earlier buckets of the
@@ -21,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorewise.session import cut_lineage
+
 BUCKET = "_range_bucket"
 
 
@@ -35,8 +41,8 @@ def running_totals(df: DataFrame, group_cols: list[str], key: str, value_cols: l
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = (df.repartitionByRange(n_ranges, *[F.col(g) for g in group_cols], order)
-              .withColumn(BUCKET, F.spark_partition_id()))
+    ranged = cut_lineage(df.repartitionByRange(n_ranges, *[F.col(g) for g in group_cols], order)
+                         .withColumn(BUCKET, F.spark_partition_id()))
 
     within = Window.partitionBy(*group_cols, BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -24,7 +24,7 @@ from scorewise.operators import evaluation as ev
 from scorewise.operators import models as md
 from scorewise.operators import scores as sc
 from scorewise.operators.domains import DOMAINS, SCORE, TRAIN, get_domain
-from scorewise.plans.landing_jobs import read_quarantine_report, write_quarantine
+from scorewise.plans.landing_jobs import read_typed, write_quarantine
 from scorewise.schema import LABEL
 from scorewise.session import new_work_dir, read_table, shared_dir
 from scorewise.sources import landing, score_store, storage
@@ -109,8 +109,10 @@ def _good_training_rows(spark: SparkSession, lines: DataFrame, base: str, strict
         path = f"{base}/training_rows"
         score_store.write_committed(typed, path)
     else:
-        path, _ = write_quarantine(lines, landing.TRAINING, f"{base}/training_lines")
-    typed = spark.read.parquet(path).select("line_id", "attrs", LABEL)
+        ok_path, _ = write_quarantine(lines, landing.TRAINING, f"{base}/training_lines")
+        path = None
+    typed = (spark.read.parquet(path) if path else read_typed(spark, ok_path)).select(
+        "line_id", "attrs", LABEL)
     return landing.with_named_attributes(typed, landing.TRAINING)
 
 
@@ -202,8 +204,10 @@ def good_scoring_rows(spark: SparkSession, lines: DataFrame, base: str, strict:
         path = f"{base}/scoring_rows"
         score_store.write_committed(typed, path)
     else:
-        path, _ = write_quarantine(lines, landing.SCORING, f"{base}/scoring_lines")
-    typed = spark.read.parquet(path).select("line_id", "id", "attrs", "score")
+        ok_path, _ = write_quarantine(lines, landing.SCORING, f"{base}/scoring_lines")
+        path = None
+    typed = (spark.read.parquet(path) if path else read_typed(spark, ok_path)).select(
+        "line_id", "id", "attrs", "score")
     return landing.with_named_attributes(typed, landing.SCORING)
 
 

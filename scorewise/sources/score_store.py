@@ -30,12 +30,15 @@ def composite_path(base: str) -> str:
     return f"{base.rstrip('/')}/composite"
 
 
-def write_committed(df: DataFrame, target: str) -> None:
+def write_committed(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet so that ``target`` appears only when complete."""
     spark = df.sparkSession
     storage.refuse_existing(spark, target)
     attempt = storage.attempt_path(target)
-    df.write.mode("errorifexists").parquet(attempt)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(attempt)
     storage.commit(spark, attempt, target)
 
 

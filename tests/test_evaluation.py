@@ -98,3 +98,9 @@ def test_unequal_lengths_fail(spark):
     right = spark.createDataFrame([("a", 5, 1.0)], "g string, rk long, rv double")
     with pytest.raises(Exception, match="differ in length"):
         positional.concat_by_position(left, right, ["g"], ("lk", "rk")).collect()
+
+
+@pytest.mark.parametrize("name", ["eval_thresholds", "eval_area_under_roc", "concat_by_position"])
+def test_matches_sql_on_the_largest_set(spark, name):
+    folder = data_dir("sf0.1")
+    assert_same_rows(getattr(ej, name)(spark, folder), duck(folder, SQL_CASES[name]))
