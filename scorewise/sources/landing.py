@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewise.session import spread
 from scorewise.schema import (
     HEADER_TOKEN, LABEL, SCORING_ATTRIBUTES, SCORING_FIELD_COUNT,
     TRAINING_ATTRIBUTES, TRAINING_FIELD_COUNT,
@@ -31,6 +32,12 @@ SCORING = "scoring"
 # control characters. A byte-order mark (U+FEFF) is deliberately not among them.
 _TRIM_CLASS = r"[\s\p{Cc}\p{Z}]"
 TRIM_PATTERN = rf"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$"
+# The same set spelled out for a plain (non-regex) trim: controls U+0000-U+001F and
+# U+007F-U+009F, the space separators U+0020, U+00A0, U+1680, U+2000-U+200A, U+202F,
+# U+205F, U+3000, and the line and paragraph separators U+2028, U+2029.
+TRIM_CHARS = "".join(chr(c) for c in [
+    *range(0x00, 0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 # A valid field after trimming.
 NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)$"
@@ -60,7 +67,7 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
 
 def _trimmed_fields(line: Column) -> Column:
     fields = F.split(line, ",", -1)
-    return F.transform(fields, lambda x: F.regexp_replace(x, TRIM_PATTERN, ""))
+    return F.transform(fields, lambda x: F.trim(x, F.lit(TRIM_CHARS)))
 
 
 def good_line_pattern(n_fields: int) -> str:
@@ -81,6 +88,7 @@ def is_good_line(layout: str, line: Column | str = "line") -> Column:
 
 def classify_lines(lines: DataFrame, layout: str) -> DataFrame:
     """Judge every non-header line: adds ``status``, ``reason`` and ``bad_field``."""
+    lines = spread(lines)
     n_expected = field_count(layout)
     fields = _trimmed_fields(F.col("line"))
     wrong_count = F.size(fields) != F.lit(n_expected)
@@ -166,7 +174,7 @@ def file_report(lines: DataFrame, layout: str) -> DataFrame:
     """
     header = is_header()
     good = is_good_line(layout)
-    return lines.groupBy("source_file").agg(
+    return spread(lines).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(header).alias("n_headers"),
         F.count_if(~header & good).alias("n_ok"),
