@@ -176,8 +176,15 @@ def save_model(model: PipelineModel, target: str) -> None:
     storage.commit(spark, attempt, target)
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved pipeline. Saved model folders never change once
+    committed, so a pipeline loaded once is reused for the same path."""
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def _active_session():

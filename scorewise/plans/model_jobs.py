@@ -97,7 +97,11 @@ def models_complete(spark: SparkSession, base: str, domains=tuple(DOMAINS)) -> b
 
 
 def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
-    return {d: md.load_model(score_store.model_path(base, d)) for d in domains}
+    """Load the domains' saved pipelines concurrently (each load runs small Spark jobs)."""
+    domains = list(domains)
+    with ThreadPoolExecutor(max_workers=max(1, len(domains))) as pool:
+        loaded = pool.map(lambda d: md.load_model(score_store.model_path(base, d)), domains)
+    return dict(zip(domains, loaded))
 
 
 # -- training ------------------------------------------------------------------
@@ -214,6 +218,8 @@ def good_scoring_rows(spark: SparkSession, lines: DataFrame, base: str, strict:
 def score_rows(rows: DataFrame, models: dict[str, PipelineModel], composite: bool = False) -> DataFrame:
     """line_id, id and each domain's score column (plus score_all if asked),
     all domains in one pass over ``rows``."""
+    needed = {a for d in models for a in get_domain(d).raw_attributes()}
+    rows = rows.select("line_id", "id", *[c for c in rows.columns if c in needed])
     scored = md.apply_models(rows, models)
     out = scored.select("line_id", "id", *md.score_columns(models))
     return sc.with_composite(out) if composite else out
@@ -410,7 +416,7 @@ def save_and_load_models(spark: SparkSession, data_dir: str, domain: str = "rela
     fitted.holdout.unpersist()
     target = score_store.model_path(new_work_dir(spark, "save-load"), domain)
     md.save_model(fitted.model, target)
-    loaded = md.load_model(target)
+    loaded = PipelineModel.load(target)
     c = md.cols(domain)
     rf_l, gbt_l = loaded.stages[3], loaded.stages[4]
     rf_l.setPredictionCol("rf_loaded")
