@@ -29,10 +29,13 @@ def _rate(num: Column, den: Column) -> Column:
 
 def threshold_counts(pairs: DataFrame, group=GROUP, score: str = "prediction",
                      label: str = "label", positive: Column | None = None) -> DataFrame:
-    """Positive and negative rows per (group, distinct score)."""
+    """Positive and negative rows per (group, distinct score), and the sum of
+    squared errors of those rows (so one scan also yields the error)."""
     pos = positive if positive is not None else F.col(label) > 0.5
+    err = F.col("label") - F.col("prediction")
     return pairs.groupBy(*group, F.col(score).alias("threshold")).agg(
-        F.count_if(pos).alias("n_pos"), F.count_if(~pos).alias("n_neg"))
+        F.count_if(pos).alias("n_pos"), F.count_if(~pos).alias("n_neg"),
+        F.sum(err * err).alias("sq_err"))
 
 
 def threshold_table(pairs: DataFrame, group=GROUP, score: str = "prediction",
@@ -42,12 +45,13 @@ def threshold_table(pairs: DataFrame, group=GROUP, score: str = "prediction",
     ``n_neg``, its rank ``k`` (1 = highest), and the group totals
     ``pos_total``, ``neg_total`` and ``n_thr`` (number of thresholds)."""
     counts = threshold_counts(pairs, group, score, label, positive).withColumn("one", F.lit(1))
-    cum = running_totals(counts, list(group), "threshold", ["n_pos", "n_neg", "one"],
+    cum = running_totals(counts, list(group), "threshold", ["n_pos", "n_neg", "one", "sq_err"],
                          descending=True, n_ranges=n_ranges, with_totals=True)
     return cum.select(
         *group, "threshold", F.col("n_pos_cum").alias("tp"), F.col("n_neg_cum").alias("fp"),
         "n_pos", "n_neg", F.col("one_cum").alias("k"), F.col("n_pos_total").alias("pos_total"),
-        F.col("n_neg_total").alias("neg_total"), F.col("one_total").alias("n_thr"))
+        F.col("n_neg_total").alias("neg_total"), F.col("one_total").alias("n_thr"),
+        F.col("sq_err_total").alias("sq_err_total"))
 
 
 def with_rates(t: DataFrame) -> DataFrame:
@@ -125,14 +129,18 @@ def _areas(r: DataFrame, group) -> DataFrame:
     last_tpr = F.when(F.col("pos_total") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
     closing = F.when(F.col("k") == F.col("n_thr"), (F.lit(1.0) - last_fpr) * (last_tpr + 1) / 2) \
         .otherwise(F.lit(0.0))
+    n = F.max(F.col("pos_total") + F.col("neg_total"))
     return r.groupBy(*group).agg(
         F.sum(roc_seg + closing).alias("area_under_roc"),
-        F.sum(pr_seg).alias("area_under_pr"))
+        F.sum(pr_seg).alias("area_under_pr"),
+        n.alias("n"), F.max("pos_total").alias("n_positive"),
+        (F.max("sq_err_total") / n).alias("mse"))
 
 
 def areas(pairs: DataFrame, group=GROUP, score: str = "prediction", label: str = "label",
           positive: Column | None = None) -> DataFrame:
-    """Exact areas under the ROC and PR curves per group."""
+    """Exact areas under the ROC and PR curves per group (with the group's
+    size, positives and mean squared error from the same pass)."""
     return _areas(with_rates(threshold_table(pairs, group, score, label, positive)), group)
 
 
@@ -142,12 +150,9 @@ def mse(pairs: DataFrame, group=GROUP) -> DataFrame:
 
 
 def holdout_report(pairs: DataFrame, group=GROUP) -> DataFrame:
-    """Size, positives, mean squared error and both exact areas per group."""
-    err = F.col("label") - F.col("prediction")
-    basic = pairs.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") > 0.5).alias("n_positive"),
-        F.avg(err * err).alias("mse"))
-    return basic.join(areas(pairs, group), list(group)).select(
+    """Size, positives, mean squared error and both exact areas per group,
+    all from one scan of the pairs."""
+    return areas(pairs, group).select(
         *group, "n", "n_positive", "mse", "area_under_roc", "area_under_pr")
 
 
@@ -157,7 +162,8 @@ def swapped_report(pairs: DataFrame, group=GROUP) -> DataFrame:
     positive = F.col("prediction") > 0.5
     r = with_rates(threshold_table(pairs, group, score="label", positive=positive))
     per_threshold = r.select(*group, "threshold", "precision", "recall")
-    return per_threshold.join(_areas(r, group), list(group))
+    return per_threshold.join(_areas(r, group).select(*group, "area_under_roc", "area_under_pr"),
+                              list(group))
 
 
 def binned_area_under_roc(pairs: DataFrame, group=GROUP, max_bins: int = 1000) -> DataFrame:
