@@ -169,23 +169,44 @@ def swapped_report(pairs: DataFrame, group=GROUP) -> DataFrame:
 def binned_area_under_roc(pairs: DataFrame, group=GROUP, max_bins: int = 1000) -> DataFrame:
     """Area under ROC from at most ``max_bins`` groups of consecutive thresholds.
 
-    The thresholds of a group, ranked from the top, are cut into at most
-    ``max_bins`` runs of equal length; each run contributes its last point.
-    The curve of at most ``max_bins + 2`` points per group is small, so its
-    trapezoids are summed with a window over the group.
+    Cheaper than the exact curve: no sort of the distinct predictions. One
+    small aggregation finds each group's finite prediction range; every row
+    then falls into one of ``max_bins - 1`` equal-width bins (NaN, which
+    ranks above every number, gets a bin of its own), and one aggregation
+    counts positives and negatives per (group, bin). Each bin's lowest
+    threshold is an exact point of the ROC curve, so the estimate is the
+    trapezoid area through those points; the curve has at most
+    ``max_bins + 2`` points per group, so its window is tiny.
     """
-    r = with_rates(threshold_table(pairs, group))
-    bins = F.least(F.col("n_thr"), F.lit(max_bins))
-    binned = r.withColumn("bin", F.floor((F.col("k") - 1) * bins / F.col("n_thr")))
-    ends = binned.groupBy(*group, "bin").agg(F.max(F.struct("k", "fpr", "recall")).alias("p"))
-    pts = ends.select(*group, F.col("p.k").alias("k"), F.col("p.fpr").alias("fpr"),
-                      F.col("p.recall").alias("tpr"))
-    groups = r.where(F.col("k") == 1).select(*group, "n_thr")
-    origin = groups.select(*group, F.lit(0).cast("long").alias("k"),
-                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    closing = groups.select(*group, (F.col("n_thr") + 1).cast("long").alias("k"),
-                            F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))
-    curve = origin.unionByName(pts.withColumn("k", F.col("k").cast("long"))).unionByName(closing)
+    p = F.col("prediction")
+    finite = F.when(~F.isnan(p) & ~F.abs(p).eqNullSafe(F.lit(float("inf"))), p)
+    ranges = pairs.groupBy(*group).agg(F.min(finite).alias("_lo"), F.max(finite).alias("_hi"))
+    n_num = max(1, max_bins - 1)
+    lo, hi = F.col("_lo"), F.col("_hi")
+    scaled = F.floor((p - lo) / (hi - lo) * F.lit(n_num)).cast("int")
+    bin_ = (F.when(F.isnan(p), F.lit(n_num))
+            .when(lo.isNull() | (p <= lo), F.lit(0))
+            .when(p >= hi, F.lit(n_num - 1))
+            .otherwise(F.least(scaled, F.lit(n_num - 1))))
+    pos = F.col("label") > 0.5
+    counts = (pairs.join(ranges, list(group)).withColumn("bin", bin_)
+              .groupBy(*group, "bin").agg(F.count_if(pos).alias("n_pos"),
+                                          F.count_if(~pos).alias("n_neg")))
+    down = Window.partitionBy(*group).orderBy(F.col("bin").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    cum = counts.select(*group, "bin",
+                        F.sum("n_pos").over(down).alias("tp"), F.sum("n_neg").over(down).alias("fp"),
+                        F.sum("n_pos").over(whole).alias("pos_all"),
+                        F.sum("n_neg").over(whole).alias("neg_all"))
+    pts = cum.select(*group, (F.lit(n_num + 1) - F.col("bin")).alias("k"),
+                     _rate(F.col("fp"), F.col("neg_all")).alias("fpr"),
+                     _rate(F.col("tp"), F.col("pos_all")).alias("tpr"))
+    groups = pts.select(*group).distinct()
+    curve = (groups.select(*group, F.lit(0).alias("k"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+             .unionByName(pts)
+             .unionByName(groups.select(*group, F.lit(n_num + 2).alias("k"),
+                                        F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))))
     w = Window.partitionBy(*group).orderBy("k")
     seg = (F.col("fpr") - F.lag("fpr").over(w)) * (F.col("tpr") + F.lag("tpr").over(w)) / 2
     return curve.withColumn("seg", seg).groupBy(*group).agg(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scorewise.operators import evaluation as ev
 from scorewise.operators import models as md
 from scorewise.operators import scores as sc
-from scorewise.operators.domains import DOMAINS, SCORE, TRAIN, get_domain
+from scorewise.operators.domains import DOMAINS, SCORE, get_domain
 from scorewise.plans.landing_jobs import read_typed, write_quarantine
 from scorewise.schema import LABEL
 from scorewise.session import new_work_dir, read_table, shared_dir
