@@ -213,6 +213,28 @@ def binned_area_under_roc(pairs: DataFrame, group=GROUP, max_bins: int = 1000) -
         F.coalesce(F.sum("seg"), F.lit(0.0)).alias("area_under_roc"))
 
 
+def calibration(pairs: DataFrame, group=GROUP, n_bins: int = 10,
+                accuracy: int = 10000) -> DataFrame:
+    """Mean prediction against the observed positive rate per prediction bin.
+
+    Bins are approximate quantiles of each group's predictions (cut points
+    from one sketch aggregation, joined back as a tiny table), so every bin
+    holds about ``1 / n_bins`` of the rows; ties stay in one bin. One more
+    aggregation per (group, bin) gives rows, mean prediction and positive rate.
+    """
+    cuts = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)])
+    sketch = pairs.where(~F.isnan("prediction")).groupBy(*group).agg(
+        F.percentile_approx("prediction", cuts, accuracy).alias("_cuts"))
+    p = F.col("prediction")
+    bin_ = F.when(F.isnan(p), F.lit(n_bins)).otherwise(
+        F.size(F.filter("_cuts", lambda c: c < p)) + 1)
+    pos = (F.col("label") > 0.5).cast("double")
+    return (pairs.join(sketch, list(group), "left").withColumn("bin", bin_.cast("int"))
+            .groupBy(*group, "bin").agg(
+                F.count(F.lit(1)).alias("n"), F.min(p).alias("low"), F.max(p).alias("high"),
+                F.avg(p).alias("mean_prediction"), F.avg(pos).alias("positive_rate")))
+
+
 def scaled_scores(pairs: DataFrame) -> DataFrame:
     """Every prediction on the score scale: prediction x 500 + 350."""
     return pairs.select("pair_id", (F.col("prediction") * 500 + 350).alias("score"))

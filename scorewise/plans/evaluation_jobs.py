@@ -78,6 +78,12 @@ def approx_area_under_roc_binned(spark: SparkSession, data_dir: str,
     return ev.binned_area_under_roc(_pairs(spark, data_dir), max_bins=max_bins)
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Per model: mean prediction against observed positive rate in
+    prediction deciles of the hold-out, to see whether scores are calibrated."""
+    return ev.calibration(_pairs(spark, data_dir), n_bins=n_bins)
+
+
 def score_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hold-out prediction on the 350-850 score scale."""
     return ev.scaled_scores(_pairs(spark, data_dir))

@@ -102,3 +102,16 @@ def test_unequal_lengths_fail(spark):
 def test_matches_sql_on_the_largest_set(spark, name):
     folder = data_dir("sf0.1")
     assert_same_rows(getattr(ej, name)(spark, folder), duck(folder, SQL_CASES[name]))
+
+
+def test_calibration_bins_cover_every_row(spark, small):
+    cal = ej.holdout_calibration(spark, small)
+    total = duck(small, "SELECT run_id, domain, model, count(*) AS n FROM holdout_pairs GROUP BY ALL")
+    got = {(r.run_id, r.domain, r.model): r.n for r in
+           cal.groupBy("run_id", "domain", "model").sum("n").withColumnRenamed("sum(n)", "n").collect()}
+    assert got == {(r.run_id, r.domain, r.model): r.n for r in total.itertuples(index=False)}
+    assert cal.where("bin < 1 OR bin > 10 OR positive_rate < 0 OR positive_rate > 1").count() == 0
+    ranges = cal.orderBy("run_id", "domain", "model", "bin").collect()
+    for a, b in zip(ranges, ranges[1:]):
+        if (a.run_id, a.domain, a.model) == (b.run_id, b.domain, b.model):
+            assert a.high < b.low
