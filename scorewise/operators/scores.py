@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewise.functions.arith import is_infinite
@@ -133,6 +133,31 @@ def score_quantiles(current: DataFrame, quantiles=(0.05, 0.25, 0.5, 0.75, 0.95),
         "domain", qs[F.col("i")].alias("q"), "value")
 
 
+def run_drift(scores: DataFrame, quantiles=(0.1, 0.5, 0.9), accuracy: int = 10000) -> DataFrame:
+    """Per domain and score run: size, mean and approximate quantiles of the
+    run's scores (NaN left out), beside the same figures of the domain's
+    previous run (runs ordered by their first ``scored_at``).
+
+    One aggregation per (domain, run) with mergeable sketches; the window
+    that lines a run up with the previous one runs over that small table.
+    """
+    s = F.col("score")
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    ok = F.when(~F.isnan(s), s)
+    stats = known_domains(scores).groupBy("domain", "run_id").agg(
+        F.min("scored_at").alias("first_scored_at"),
+        F.count(ok).alias("n"), F.avg(ok).alias("mean"),
+        F.percentile_approx(ok, qs, accuracy).alias("q"))
+    w = Window.partitionBy("domain").orderBy("first_scored_at", "run_id")
+    names = [f"p{round(q * 100):02d}" for q in quantiles]
+    cols = [F.col("q")[i].alias(n) for i, n in enumerate(names)]
+    flat = stats.select("domain", "run_id", "first_scored_at", "n", "mean", *cols)
+    prev = [F.lag(c).over(w).alias(f"prev_{c}") for c in ["run_id", "n", "mean", *names]]
+    out = flat.select("*", *prev)
+    return out.select("*", (F.col("mean") - F.col("prev_mean")).alias("mean_shift"),
+                      *[(F.col(n) - F.col(f"prev_{n}")).alias(f"{n}_shift") for n in names])
+
+
 def distinct_customers(scores: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ids per (run_id, domain) with HyperLogLog++."""
     return scores.groupBy("run_id", "domain").agg(

@@ -97,6 +97,11 @@ def approx_distinct_scored_customers(spark: SparkSession, data_dir: str) -> Data
     return sc.distinct_customers(_domain_scores(spark, data_dir))
 
 
+def score_drift_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain and run, the score distribution beside the previous run's."""
+    return sc.run_drift(_domain_scores(spark, data_dir))
+
+
 def write_domain_scores(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Save current scores as one folder per domain; returns what was stored."""
     base = base or new_work_dir(spark, "domain-scores")

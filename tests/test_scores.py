@@ -103,3 +103,18 @@ def test_approximations_within_bounds(spark, small):
         assert abs(est[(r.run_id, r.domain)] - r.n) <= 0.05 * r.n
     q = sj.approx_score_quantiles(spark, small)
     assert q.count() == 25 and q.where(F.col("value").isNull()).count() == 0
+
+
+def test_drift_lines_up_consecutive_runs(spark, small):
+    drift = sj.score_drift_by_domain(spark, small)
+    exact = duck(small, "SELECT domain, run_id, count(*) FILTER (WHERE NOT isnan(score)) AS n, "
+                        "avg(score) FILTER (WHERE NOT isnan(score)) AS m FROM domain_scores "
+                        "WHERE domain IN ('consume','finance','interaction','people','relation') "
+                        "GROUP BY ALL")
+    got = {(r.domain, r.run_id): (r.n, r.mean) for r in drift.collect()}
+    for r in exact.itertuples(index=False):
+        n, m = got[(r.domain, r.run_id)]
+        assert n == r.n and abs(m - r.m) < 1e-9
+    for r in drift.collect():
+        if r.prev_run_id is not None:
+            assert abs(r.mean_shift - (r.mean - got[(r.domain, r.prev_run_id)][1])) < 1e-9
