@@ -119,20 +119,23 @@ def approx_attribute_quantiles_scoring(spark: SparkSession, data_dir: str) -> Da
     return feat.attribute_quantiles(_scoring(spark, data_dir), attributes)
 
 
-def read_catalog_table(spark: SparkSession, data_dir: str, table: str = "training_rows") -> DataFrame:
-    """A whole customer table by name, as (cust_id, attrs, tail).
-
-    The table is looked up in the session catalog; if the catalog does not
-    know it yet, the Parquet file of that name in ``data_dir`` is registered
-    as a temporary view first.
-    """
+def catalog_table(spark: SparkSession, table: str) -> DataFrame:
+    """A whole customer table of the session catalog, looked up by the name
+    given, as (cust_id, attrs, tail); an unknown name is an error."""
     if table not in CUSTOMER_TABLES:
         raise ValueError(f"unknown customer table {table!r}")
-    if not spark.catalog.tableExists(table):
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
     return feat.customer_table_arrays(spark.table(table), table)
 
 
+def read_catalog_table(spark: SparkSession, data_dir: str, table: str = "training_rows") -> DataFrame:
+    """Register the customer table of ``data_dir`` in the session catalog
+    under its name, then scan it by that name."""
+    if table not in CUSTOMER_TABLES:
+        raise ValueError(f"unknown customer table {table!r}")
+    read_table(spark, data_dir, table).createOrReplaceTempView(table)
+    return catalog_table(spark, table)
+
+
 # Expected results in DuckDB SQL over the same tables (views named as the
 # tables), written independently of the Spark code above as a cross-check.
 

@@ -33,8 +33,6 @@ SQL_CASES = {
 def test_matches_sql(spark, case, scale):
     module, name = case
     folder = data_dir(scale)
-    if name in ("read_catalog_table",):
-        spark.catalog.dropTempView("training_rows")
     assert_same_rows(getattr(module, name)(spark, folder), duck(folder, SQL_CASES[case]),
                      rel=1e-9, abs_=1e-9)
 
