@@ -358,6 +358,20 @@ def train_predict_combine(spark: SparkSession, data_dir: str, base: str | None =
     return spark.read.parquet(score_store.composite_path(base))
 
 
+def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain and model, each feature's importance in the saved forest
+    and boosted trees (trained on the landed training lines), by position."""
+    models = load_models(line_models(spark, data_dir))
+    rows = []
+    for d, model in models.items():
+        spec = get_domain(d)
+        for name, stage in (("rf", model.stages[3]), ("gbt", model.stages[4])):
+            for i, (f, imp) in enumerate(zip(spec.features, stage.featureImportances.toArray())):
+                rows.append((d, name, i + 1, f, float(imp)))
+    return spark.createDataFrame(
+        rows, "domain string, model string, position int, feature string, importance double")
+
+
 # -- single models over the customer tables --------------------------------------
 
 def row_models(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> str:

@@ -113,3 +113,13 @@ def test_assembly_fails_on_missing_feature(spark, small):
         mj.assemble_labeled_vectors(spark, small, "people").collect()
     assert mj.assemble_labeled_vectors(spark, small, "relation").where(
         F.size("features") != 4).count() == 0
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
+    from scorewise.session import spread
+    one = spark.range(100).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(many) is many
+    assert sorted(r.id for r in spread(one).collect()) == list(range(100))

@@ -97,3 +97,11 @@ def test_one_pass_equals_predict_then_combine(spark, small):
         col = get_domain(d).score_column
         lo, hi = one_pass.agg(F.min(col), F.max(col)).first()
         assert 350 <= lo and hi <= 850
+
+
+def test_feature_importances_sum_to_one(spark, small):
+    rep = mj.feature_importance_report(spark, small)
+    sums = rep.groupBy("domain", "model").sum("importance").collect()
+    assert len(sums) == 10 and all(abs(r[2] - 1.0) < 1e-6 for r in sums)
+    n = {d: len(get_domain(d).features) for d in DOMAINS}
+    assert rep.count() == 2 * sum(n.values())
