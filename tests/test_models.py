@@ -105,3 +105,19 @@ def test_feature_importances_sum_to_one(spark, small):
     assert len(sums) == 10 and all(abs(r[2] - 1.0) < 1e-6 for r in sums)
     n = {d: len(get_domain(d).features) for d in DOMAINS}
     assert rep.count() == 2 * sum(n.values())
+
+
+def test_scaler_statistics_small_cases(spark):
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    three = spark.createDataFrame([([1.0, 7.0],), ([2.0, 7.0],), ([3.0, 7.0],)], "f array<double>")
+    one = spark.createDataFrame([([1.0, 7.0],)], "f array<double>")
+    for df, mean, std, scaled in [
+        (three, [2.0, 7.0], [1.0, 0.0], [[-1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]),
+        (one, [1.0, 7.0], [0.0, 0.0], [[0.0, 0.0]]),
+    ]:
+        v = df.select(array_to_vector("f").alias("v"))
+        m = StandardScaler(inputCol="v", outputCol="s", withMean=True, withStd=True).fit(v)
+        assert list(m.mean) == mean and list(m.std) == std
+        got = sorted(r[0] for r in m.transform(v).select(vector_to_array("s")).collect())
+        assert got == scaled

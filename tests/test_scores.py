@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_dir, duck
@@ -118,3 +120,17 @@ def test_drift_lines_up_consecutive_runs(spark, small):
     for r in drift.collect():
         if r.prev_run_id is not None:
             assert abs(r.mean_shift - (r.mean - got[(r.domain, r.prev_run_id)][1])) < 1e-9
+
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["consume", "people", "other"]),
+                          st.sampled_from([300.0, 500.0, 900.0]), st.sampled_from(["a", "b"]),
+                          st.integers(1, 3)), min_size=1, max_size=25),
+       st.randoms())
+def test_current_scores_ignore_order_and_repeats(spark, rows, rnd):
+    shuffled = list(rows) + rows[:3]
+    rnd.shuffle(shuffled)
+    a = sc.current_scores(_rows(spark, rows)).collect()
+    b = sc.current_scores(_rows(spark, shuffled).repartition(3)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
