@@ -134,6 +134,8 @@ def fit_domain(df: DataFrame, domain: str | DomainSpec, key: str, label: str,
         scaler = StandardScaler(inputCol=c["features"], outputCol=c["scaled"],
                                 withMean=True, withStd=True).fit(vec)
         scaled = scaler.transform(vec).persist(StorageLevel.MEMORY_AND_DISK)
+        scaled.count()
+        vec.unpersist()  # keep one cached copy of the features during the long fits
         train_side = scaled.where(F.col("_side") == "train")
         rf_est = RandomForestRegressor(featuresCol=c["scaled"], labelCol="label",
                                        predictionCol=c["rf"], seed=seed, **settings.rf)
