@@ -134,3 +134,15 @@ def test_current_scores_ignore_order_and_repeats(spark, rows, rnd):
     a = sc.current_scores(_rows(spark, rows)).collect()
     b = sc.current_scores(_rows(spark, shuffled).repartition(3)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_score_quantiles_within_rank_error(spark, small):
+    import math
+    got = sj.approx_score_quantiles(spark, small).collect()
+    exact = duck(small, sj.MERGE_SCORE_RUNS_SQL)
+    for r in got:
+        vals = sorted(x for x in exact[exact.domain == r.domain].score if not math.isnan(x))
+        n = len(vals)
+        lo = vals[max(0, math.ceil((r.q - 0.01) * n) - 1)]
+        hi = vals[min(n - 1, max(0, math.ceil((r.q + 0.01) * n) - 1))]
+        assert lo <= r.value <= hi
