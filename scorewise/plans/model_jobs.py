@@ -9,6 +9,7 @@ job does and either set bad lines aside or, when ``strict``, fail.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -106,6 +107,8 @@ def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
 
 # -- training ------------------------------------------------------------------
 
+ROWS_PER_FIT_PARTITION = 100_000
+
 def _good_training_rows(spark: SparkSession, lines: DataFrame, base: str, strict: bool) -> DataFrame:
     """Typed, named training rows keyed by line_id (bad lines set aside)."""
     if strict:
@@ -127,6 +130,12 @@ def fit_and_save(rows: DataFrame, domains, base: str, key: str, seed: int,
     spark = rows.sparkSession
     targets = {d: score_store.model_path(base, d) for d in domains}
     storage.refuse_existing(spark, *targets.values())
+    # Size the cached training rows to the data (about 100k wide rows, some
+    # 100 MB, per partition): each boosting level is a job over all partitions,
+    # and many near-empty partitions only add task overhead.
+    wanted = max(1, math.ceil(rows.count() / ROWS_PER_FIT_PARTITION))
+    if rows.rdd.getNumPartitions() > wanted:
+        rows = rows.coalesce(wanted)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
