@@ -4,7 +4,8 @@ A window ``partitionBy(group).orderBy(key)`` sends a whole group to a single
 task; when one group holds a large share of the data (one model's hold-out,
 one run) that task becomes the job. Instead:
 
-1. range-partition the rows on ``(group, key)`` into ``n`` balanced ranges;
+1. range-partition the rows on ``(group, key)`` into balanced ranges (their
+   number sized by adaptive execution unless given);
    each range is a contiguous slice of the global order, and the range
    number (``spark_partition_id``) is recorded as a bucket. The bucketed
    rows are checkpointed once to the shared checkpoint folder: the steps
@@ -37,12 +38,13 @@ def running_totals(df: DataFrame, group_cols: list[str], key: str, value_cols: l
     within its group, in ``key`` order (descending if asked). With
     ``with_totals`` also add ``<value>_total``, the group's sum, taken from
     the small bucket-total table rather than another pass over the data."""
-    spark = df.sparkSession
-    if n_ranges is None:
-        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(key).desc() if descending else F.col(key).asc()
-    ranged = cut_lineage(df.repartitionByRange(n_ranges, *[F.col(g) for g in group_cols], order)
-                         .withColumn(BUCKET, F.spark_partition_id()))
+    sort_cols = [*[F.col(g) for g in group_cols], order]
+    # Without an explicit count, adaptive execution sizes the ranges to the
+    # data by merging neighbouring ranges, which keeps them in order.
+    repartitioned = (df.repartitionByRange(n_ranges, *sort_cols) if n_ranges
+                     else df.repartitionByRange(*sort_cols))
+    ranged = cut_lineage(repartitioned.withColumn(BUCKET, F.spark_partition_id()))
 
     within = Window.partitionBy(*group_cols, BUCKET).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
