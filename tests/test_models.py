@@ -121,3 +121,20 @@ def test_scaler_statistics_small_cases(spark):
         assert list(m.mean) == mean and list(m.std) == std
         got = sorted(r[0] for r in m.transform(v).select(vector_to_array("s")).collect())
         assert got == scaled
+
+
+def test_training_refuses_an_existing_model_folder(spark, small, tmp_path):
+    base = str(tmp_path / "models")
+    (tmp_path / "models" / "relation" / "model").mkdir(parents=True)
+    lines = read_table(spark, small, "training_csv_lines")
+    with pytest.raises(storage.FolderExistsError):
+        mj.train_domains(spark, lines, base, ["relation"])
+    assert not (tmp_path / "models" / "training_lines").exists()
+
+
+def test_strict_training_fails_on_damaged_lines(spark, small, tmp_path):
+    from scorewise.plans import landing_jobs as lj
+    lines = read_table(spark, small, "training_csv_lines")
+    assert lj.quarantine_training_csv(spark, small).where("status = 'bad'").count() > 0
+    with pytest.raises(Exception, match="bad landed line"):
+        mj.train_domains(spark, lines, str(tmp_path / "strict"), ["relation"], strict=True)
