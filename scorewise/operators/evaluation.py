@@ -156,6 +156,21 @@ def holdout_report(pairs: DataFrame, group=GROUP) -> DataFrame:
         *group, "n", "n_positive", "mse", "area_under_roc", "area_under_pr")
 
 
+def quality_trend(pairs: DataFrame) -> DataFrame:
+    """Each training run's hold-out quality per domain and model beside the
+    previous run's (runs in run_id order), to spot a model getting worse.
+
+    The report is one row per (run, domain, model), so the window that lines
+    runs up is over a small table.
+    """
+    rep = holdout_report(pairs)
+    w = Window.partitionBy("domain", "model").orderBy("run_id")
+    out = rep.select("*", *[F.lag(c).over(w).alias(f"prev_{c}")
+                            for c in ("run_id", "mse", "area_under_roc", "area_under_pr")])
+    return out.select("*", *[(F.col(c) - F.col(f"prev_{c}")).alias(f"{c}_change")
+                             for c in ("mse", "area_under_roc", "area_under_pr")])
+
+
 def swapped_report(pairs: DataFrame, group=GROUP) -> DataFrame:
     """The report with label and prediction in each other's place: the label
     acts as the score and a row is positive when ``prediction > 0.5``."""

@@ -78,6 +78,11 @@ def approx_area_under_roc_binned(spark: SparkSession, data_dir: str,
     return ev.binned_area_under_roc(_pairs(spark, data_dir), max_bins=max_bins)
 
 
+def holdout_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error and areas of each training run beside the previous run's."""
+    return ev.quality_trend(_pairs(spark, data_dir))
+
+
 def holdout_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Per model: mean prediction against observed positive rate in
     prediction deciles of the hold-out, to see whether scores are calibrated."""

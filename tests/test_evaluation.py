@@ -115,3 +115,17 @@ def test_calibration_bins_cover_every_row(spark, small):
     for a, b in zip(ranges, ranges[1:]):
         if (a.run_id, a.domain, a.model) == (b.run_id, b.domain, b.model):
             assert a.high < b.low
+
+
+def test_quality_trend_lines_up_runs(spark, small):
+    trend = ej.holdout_quality_trend(spark, small).collect()
+    report = {(r.run_id, r.domain, r.model): r.area_under_roc
+              for r in ej.evaluate_holdout_report(spark, small).collect()}
+    assert len(trend) == len(report)
+    for r in trend:
+        if r.prev_run_id is None:
+            assert r.area_under_roc_change is None
+        else:
+            assert r.prev_run_id < r.run_id
+            prev = report[(r.prev_run_id, r.domain, r.model)]
+            assert abs(r.area_under_roc_change - (r.area_under_roc - prev)) < 1e-12
