@@ -28,7 +28,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 RANK_RANGES = 65_536
 #: Documents added to a source's sample to close the gap to its target.
-CLOSING_DOCUMENTS = 3
+CLOSING_DOCUMENTS = 2
 
 
 def word_count(text: Column) -> Column:

@@ -22,8 +22,11 @@ from scorewise.llm.words import mix, text_runs, word_hashes
 FEATURE_BITS = 20
 #: About so many labelled texts train the model; a bound on what its one task reads.
 TRAINING_ROWS = 16_000
-EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 1.0
+EPOCHS = 8
+#: The learning rate's scale and offset, and the weight of the L1 term.
+ALPHA, BETA, L1 = 2.0, 1.0, 3.0
+#: A feature of fewer training texts can't tell more than which texts they are.
+LEAST_TEXTS = 5
 THRESHOLD = 0.7
 
 
@@ -62,10 +65,12 @@ def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityMode
     def weights(at):
         held = z[at]
         shrunk = np.sign(held) * np.maximum(np.abs(held) - L1, 0)
-        return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
+        return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA)
 
     random = np.random.default_rng(5)
-    documents = [np.append(features, size) for features in documents]  # the last one is the constant
+    texts = np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *documents]), minlength=size)
+    # The last feature is the constant.
+    documents = [np.append(features[texts[features] >= LEAST_TEXTS], size) for features in documents]
     for _ in range(EPOCHS):
         for row in random.permutation(len(documents)):
             at = documents[row]
