@@ -47,7 +47,7 @@ def held_out(doc_id):
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from the labelled documents that aren't held out."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return toxicity.train_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,18 +83,20 @@ def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityMode
     return ToxicityModel(features, final[features], float(final[size]))
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from texts labelled 0 or 1; rows with another label or none are left out.
+def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Learn from the texts that ``labels`` marks 0 or 1; other labels are left out.
 
-    With more than ``rows`` labelled texts, a random share of about so many is
-    used, chosen by a hash of the text. One task trains, so that bound is also its own. Without
-    any labelled row every text scores 0.5.
+    With more than ``rows`` labels, a random share of about so many is used, chosen
+    by a hash of the id. One task trains, so that bound is also its own. A null text counts
+    as empty. Without any labelled text every text scores 0.5.
     """
-    sound = labelled.filter(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
+    sound = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     share = rows / max(sound.count(), rows)
-    drawn = sound.filter(F.pmod(F.xxhash64("text", "label"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = sound.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+    # About ``rows`` small rows: sent to the texts, so that these stay where they are.
+    drawn = documents.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(
+        F.broadcast(drawn), id_col).select("text", "label")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("label", "ascending")])
