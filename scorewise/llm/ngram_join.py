@@ -182,16 +182,21 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
             bucket = (mix(shingles) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            columns = [shingles[order].view(np.int64), *(np.repeat(batch.column(name).to_numpy(), counts)[order]
-                                                         for name in ("digest", "label", "size"))]
-            filled = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled), *(pa.array([column[cuts[at]:cuts[at + 1]].tobytes() for at in filled], pa.binary())
-                                     for column in columns)], ["bucket", "shingle", "digest", "label", "size"])
+            shingles, owner, filled = shingles[order], np.repeat(np.arange(len(counts)), counts)[order], np.flatnonzero(np.diff(cuts))
+            classes = [batch.column(name).to_numpy() for name in ("digest", "label", "size")]
+            packed = [[] for _ in range(5)]
+            for at in filled:
+                # The order is stable: a class's shingles of one bucket stand together.
+                rows, many = np.unique(owner[cuts[at]:cuts[at + 1]], return_counts=True)
+                for column, values in zip(packed, (shingles[cuts[at]:cuts[at + 1]], many, *(one[rows] for one in classes)), strict=True):
+                    column.append(values.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(column, pa.binary()) for column in packed)],
+                                             ["bucket", "shingle", "many", "digest", "label", "size"])
 
     def meet(table: pa.Table) -> pa.Table:
-        shingle, digest, label, size = (
-            np.frombuffer(b"".join(table[name].to_pylist()), dtype=np.int64) for name in ("shingle", "digest", "label", "size"))
+        shingle, many, *classes = (np.frombuffer(b"".join(table[name].to_pylist()), dtype=np.int64)
+                                   for name in ("shingle", "many", "digest", "label", "size"))
+        digest, label, size = (np.repeat(one, many) for one in classes)
         order = np.lexsort((digest, label, shingle))
         shingle, digest, label, size = shingle[order], digest[order], label[order], size[order]
         places, found = np.arange(len(shingle)), []
@@ -222,7 +227,7 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
         return pa.table(dict(zip(("a", "b", "least", "n"), map(pa.array, pairs), strict=True)))
 
     dealt = postings.select("digest", "label", "size", "rarest").mapInArrow(
-        deal, "bucket long, shingle binary, digest binary, label binary, size binary")
+        deal, "bucket long, shingle binary, many binary, digest binary, label binary, size binary")
     return (dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, least long, n long")
             .groupBy("a", "b", "least").agg(F.sum("n").alias("n")))
 
@@ -286,30 +291,36 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     empty text has none and is linked with nothing. No rows give no rows. Ids must
     be unique and not null. Other columns are not read.
     """
+    spark = documents.sparkSession
     described = _describe(documents, id_col, text_col, words, share)
     classes = described.filter("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    one_each = _written(documents.sparkSession, described.join(classes, ["digest", "id"]), "classes")
+    one_each = _written(spark, described.join(classes, ["digest", "id"]), "classes")
     large = one_each.filter("rarest is not null")
     postings = large.agg(F.sum(F.octet_length("rarest") / 8)).first()[0] or 0
     buckets = max(LEAST_BUCKETS, int(postings // POSTINGS_PER_BUCKET))
 
     # First links: each class with the partner it meets most often.
     met = _meeting_pairs(large.withColumn("label", F.col("digest")), share, buckets, apart=False)
-    first = _written(documents.sparkSession, met.filter("n >= least / 2").groupBy("a").agg(F.max_by("b", "n").alias("b")), "pairs")
+    first = _written(spark, met.filter("n >= least / 2").groupBy("a").agg(F.max_by("b", "n").alias("b")), "pairs")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def sets_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         members = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-        sets = _sets_of(documents, one_each.select("id", "digest").join(members, "digest"), id_col, text_col, words)
-        return _verified(pairs, sets, share)
+        if known is not None:
+            members = members.join(known, "digest", "left_anti")
+        members = _written(spark, one_each.select("id", "digest").join(members, "digest"), "members")
+        return _sets_of(documents, members, id_col, text_col, words)
 
-    links = _written(documents.sparkSession, verified(first).union(_small_links(one_each)), "links")
+    sets = sets_of(first)
+    links = _written(spark, _verified(first, sets, share).union(_small_links(one_each)), "links")
     labels = connected_components(links)
 
     # Then all pairs that these links leave apart.
     labelled = large.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "label", F.coalesce("label", "digest"))
-    rest = _written(documents.sparkSession, _meeting_pairs(labelled, share, buckets, apart=True).filter("n >= least"), "pairs")
-    labels = connected_components(links.union(verified(rest)))
+    rest = _written(spark, _meeting_pairs(labelled, share, buckets, apart=True).filter("n >= least"), "pairs")
+    # Most of these sets are there already; the texts of the others are few.
+    sets = sets.union(sets_of(rest, sets.select("digest")))
+    labels = connected_components(links.union(_verified(rest, sets, share)))
 
     grouped = (one_each.select("digest", "id").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
                .withColumn("label", F.coalesce("label", "digest")))
