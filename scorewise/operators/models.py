@@ -95,8 +95,11 @@ def feature_array_checked(spec: DomainSpec, mode: str) -> Column:
 
 
 def labeled_vectors(df: DataFrame, spec: DomainSpec, key: str, label: str) -> DataFrame:
-    """Rows with a label: key, label and the training-mode feature array."""
-    return (df.where(F.col(label).isNotNull() & ~F.isnan(label))
+    """Rows with a label: key, label and the training-mode feature array.
+
+    Only a NULL label leaves a row out; a NaN stays, and fitting fails on it.
+    """
+    return (df.where(F.col(label).isNotNull())
             .select(F.col(key), F.col(label).alias("label"),
                     feature_array_checked(spec, TRAIN).alias("features")))
 
@@ -122,8 +125,9 @@ def fit_domain(df: DataFrame, domain: str | DomainSpec, key: str, label: str,
     spec = get_domain(domain) if isinstance(domain, str) else domain
     c = cols(spec.name)
     train_prep = PipelineModel(stages=[feature_stage(spec, TRAIN), assembler_stage(spec)])
-    labelled = df.where(F.col(label).isNotNull() & ~F.isnan(label))
-    vec = train_prep.transform(labelled).select(key, F.col(label).alias("label"), c["features"])
+    labelled = df.where(F.col(label).isNotNull())
+    sound = F.when(F.isnan(label), F.raise_error(F.lit(f"{spec.name}: a label is NaN"))).otherwise(F.col(label))
+    vec = train_prep.transform(labelled).select(key, sound.alias("label"), c["features"])
     if fold is None:
         side = holdout_side(key, seed)
     else:

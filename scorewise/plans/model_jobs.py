@@ -9,7 +9,6 @@ job does and either set bad lines aside or, when ``strict``, fail.
 from __future__ import annotations
 
 import hashlib
-import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -107,8 +106,6 @@ def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
 
 # -- training ------------------------------------------------------------------
 
-ROWS_PER_FIT_PARTITION = 100_000
-
 def _good_training_rows(spark: SparkSession, lines: DataFrame, base: str, strict: bool) -> DataFrame:
     """Typed, named training rows keyed by line_id (bad lines set aside)."""
     if strict:
@@ -130,12 +127,6 @@ def fit_and_save(rows: DataFrame, domains, base: str, key: str, seed: int,
     spark = rows.sparkSession
     targets = {d: score_store.model_path(base, d) for d in domains}
     storage.refuse_existing(spark, *targets.values())
-    # Size the cached training rows to the data (about 100k wide rows, some
-    # 100 MB, per partition): each boosting level is a job over all partitions,
-    # and many near-empty partitions only add task overhead.
-    wanted = max(1, math.ceil(rows.count() / ROWS_PER_FIT_PARTITION))
-    if rows.rdd.getNumPartitions() > wanted:
-        rows = rows.coalesce(wanted)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
@@ -170,7 +161,8 @@ def train_domains(spark: SparkSession, training_lines: DataFrame, base: str, dom
     for d in domains:
         get_domain(d)
     storage.refuse_existing(spark, *[score_store.model_path(base, d) for d in domains])
-    rows = _good_training_rows(spark, training_lines, base, strict)
+    # Each training keeps its input apart, so domains can follow one another and a stopped one be repeated.
+    rows = _good_training_rows(spark, training_lines, storage.attempt_path(f"{base}/training_input"), strict)
     return fit_and_save(rows, list(domains), base, "line_id", seed, settings)
 
 
@@ -307,21 +299,27 @@ def read_predictions(spark: SparkSession, out_base: str, domains=tuple(DOMAINS))
 
 
 def predict_domain_scores(spark: SparkSession, data_dir: str, domain: str = "consume",
-                          base: str | None = None, strict: bool = False) -> DataFrame:
-    """Score every good landed scoring line for one domain and save the scores."""
+                          base: str | None = None, strict: bool = False,
+                          models: str | None = None) -> DataFrame:
+    """Score every good landed scoring line for one domain and save the scores.
+
+    ``models`` is the folder of a training run; without one, models are fitted
+    on the landed training lines.
+    """
     get_domain(domain)
     out = base or new_work_dir(spark, "predict")
     preds = predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                            line_models(spark, data_dir), out, [domain], strict)
+                            models or line_models(spark, data_dir), out, [domain], strict)
     return preds.select("line_id", "id", "score")
 
 
 def predict_all_domains(spark: SparkSession, data_dir: str, base: str | None = None,
-                        strict: bool = False) -> DataFrame:
-    """Score every good landed scoring line in all five domains and save them."""
+                        strict: bool = False, models: str | None = None) -> DataFrame:
+    """Score every good landed scoring line in all five domains and save them
+    (``models`` as in ``predict_domain_scores``)."""
     out = base or new_work_dir(spark, "predict")
     return predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                           line_models(spark, data_dir), out, list(DOMAINS), strict)
+                           models or line_models(spark, data_dir), out, list(DOMAINS), strict)
 
 
 def combine_predictions(spark: SparkSession, out_base: str) -> DataFrame:
@@ -336,16 +334,17 @@ def combine_predictions(spark: SparkSession, out_base: str) -> DataFrame:
 
 
 def score_all_domains_one_pass(spark: SparkSession, data_dir: str, base: str | None = None,
-                               strict: bool = False) -> DataFrame:
+                               strict: bool = False, models: str | None = None) -> DataFrame:
     """All five domain scores and the composite from one scan of the lines;
-    the composite table is written to ``base/composite``."""
+    the composite table is written to ``base/composite`` (``models`` as in
+    ``predict_domain_scores``)."""
     out = base or new_work_dir(spark, "one-pass")
     target = score_store.composite_path(out)
     storage.refuse_existing(spark, target)
-    models = load_models(line_models(spark, data_dir))
+    loaded = load_models(models or line_models(spark, data_dir))
     rows = good_scoring_rows(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                             f"{out}/_input", strict)
-    score_store.write_committed(score_rows(rows, models, composite=True), target)
+                             storage.attempt_path(f"{out}/input"), strict)
+    score_store.write_committed(score_rows(rows, loaded, composite=True), target)
     return spark.read.parquet(target)
 
 

@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Running totals and small-input spreading checkpoint intermediate rows;
+    # Running totals checkpoint intermediate rows;
     # let the context remove those files once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -84,23 +84,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core.
-
-    A small input can arrive as a single split (one Parquet row group);
-    then parsing would run in one task. Large inputs already have enough
-    splits and are returned unchanged, with no extra shuffle. A small input
-    is spread over the cores and checkpointed, so that later filters are
-    not pushed back below the spread into the single task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return cut_lineage(df.repartition(cores))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder, stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

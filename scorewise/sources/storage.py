@@ -42,6 +42,20 @@ def refuse_existing(spark: SparkSession, *paths: str) -> None:
         raise FolderExistsError(f"refusing to write over existing folder(s): {taken}")
 
 
+def claim(spark: SparkSession, path: str, owner: str) -> None:
+    """Record ``owner`` in a small file at ``path``, or fail if another one is recorded there."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        out = fs.create(p, False)
+        out.writeUTF(owner)
+        out.close()
+    file = fs.open(p)
+    held = file.readUTF()
+    file.close()
+    if held != owner:
+        raise FolderExistsError(f"{path} belongs to {held}, not to {owner}")
+
+
 def attempt_path(target: str) -> str:
     """A fresh sibling folder to write ``target``'s content into."""
     target = target.rstrip("/")

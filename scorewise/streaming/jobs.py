@@ -6,7 +6,9 @@ into one committed folder per micro-batch, ``<table>/batch=<id>``: a batch
 folder is written to an attempt folder and renamed into place when
 complete, and a batch whose folder already exists is skipped. A query
 restarted from its checkpoint replays at most the batch it was stopped in,
-so every input row lands exactly once, with nothing ever deleted.
+so every input row lands exactly once, with nothing ever deleted. Batch numbers
+mean something only within one checkpoint, so each output table belongs to the
+stream and checkpoint that first wrote it; any other is refused at its start.
 
 Keyed state (current score per customer and domain, counts per landed
 file) lives in Spark's state store: the streaming aggregation emits the
@@ -59,8 +61,10 @@ def read_batches(spark: SparkSession, out: str, table: str, schema: str | None =
     return spark.read.parquet(path)
 
 
-def _start(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool,
-           output_mode: str = "append") -> StreamingQuery:
+def _start(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, out: str,
+           tables: tuple[str, ...], output_mode: str = "append") -> StreamingQuery:
+    for table in tables:
+        storage.claim(df.sparkSession, f"{out.rstrip('/')}/_owners/{table}", f"{name} at {checkpoint.rstrip('/')}")
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(fn))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -92,7 +96,8 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, out: str, checkpoin
         finally:
             classified.unpersist()
 
-    return _start(lines, per_batch, checkpoint, f"quarantine-{layout}", available_now)
+    return _start(lines, per_batch, checkpoint, f"quarantine-{layout}", available_now, out,
+                  ("typed", "quarantine"))
 
 
 def read_quarantine_stream(spark: SparkSession, out: str) -> DataFrame:
@@ -117,7 +122,8 @@ def file_report_stream(spark: SparkSession, landing_dir: str, out: str, checkpoi
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, "report", batch_id)
 
-    return _start(counts, per_batch, checkpoint, "file-report", available_now, "update")
+    return _start(counts, per_batch, checkpoint, "file-report", available_now, out,
+                  ("report",), "update")
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,7 +153,8 @@ def merge_scores_stream(spark: SparkSession, scores_dir: str, out: str, checkpoi
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, "current", batch_id)
 
-    return _start(flat, per_batch, checkpoint, "merge-scores", available_now, "update")
+    return _start(flat, per_batch, checkpoint, "merge-scores", available_now, out,
+                  ("current",), "update")
 
 
 def read_current_scores(spark: SparkSession, out: str) -> DataFrame:
@@ -169,7 +176,8 @@ def combine_scores_stream(spark: SparkSession, scores_dir: str, out: str, checkp
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, out, "composite", batch_id)
 
-    return _start(wide, per_batch, checkpoint, "combine-scores", available_now, "update")
+    return _start(wide, per_batch, checkpoint, "combine-scores", available_now, out,
+                  ("composite",), "update")
 
 
 def read_composite_stream(spark: SparkSession, out: str) -> DataFrame:
@@ -205,7 +213,8 @@ def scoring_stream(spark: SparkSession, landing_dir: str, model_base: str, out:
         finally:
             classified.unpersist()
 
-    return _start(lines, per_batch, checkpoint, "score-landing", available_now)
+    return _start(lines, per_batch, checkpoint, "score-landing", available_now, out,
+                  ("composite", "quarantine"))
 
 
 def read_scoring_stream(spark: SparkSession, out: str) -> DataFrame:

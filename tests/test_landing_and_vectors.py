@@ -115,11 +115,11 @@ def test_assembly_fails_on_missing_feature(spark, small):
         F.size("features") != 4).count() == 0
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from scorewise.session import spread
-    one = spark.range(100).coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(many) is many
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+def test_rows_with_a_nan_label_stay_until_fitting_fails_on_them(spark, small):
+    from scorewise.operators import models as md
+    from scorewise.operators.domains import get_domain
+    rows = spark.read.parquet(f"{small}/training_rows.parquet").where("uid_flag is not null")
+    nan = rows.withColumn("uid_flag", F.when(F.col("uid_flag") == 0, F.lit(float("nan"))).otherwise(1.0))
+    assert md.labeled_vectors(nan, get_domain("finance"), "cust_id", "uid_flag").count() == rows.count()
+    with pytest.raises(Exception, match="label is NaN"):
+        md.fit_domain(nan, "finance", "cust_id", "uid_flag")

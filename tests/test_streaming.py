@@ -10,7 +10,7 @@ from helpers import assert_same_rows
 from scorewise.operators import scores as sc
 from scorewise.plans import landing_jobs as lj
 from scorewise.session import new_work_dir, read_table
-from scorewise.sources import landing
+from scorewise.sources import landing, storage
 from scorewise.streaming import jobs
 
 
@@ -72,3 +72,11 @@ def test_scoring_stream_equals_one_pass(spark, small, lines):
     bad = jobs.read_batches(spark, out, "quarantine").count()
     good = lj.quarantine_scoring_csv(spark, small).groupBy("status").count().collect()
     assert {r.status: r["count"] for r in good}.get("bad", 0) == bad
+
+
+def test_an_output_belongs_to_one_stream_and_checkpoint(spark, lines):
+    work = new_work_dir(spark, "t-owner")
+    lines.limit(50).write.parquet(f"{work}/landing")
+    jobs.quarantine_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/one").awaitTermination()
+    with pytest.raises(storage.FolderExistsError):
+        jobs.quarantine_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/two")
