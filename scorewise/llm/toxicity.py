@@ -68,7 +68,9 @@ def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityMode
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA)
 
     random = np.random.default_rng(5)
-    texts = np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *documents]), minlength=size)
+    texts = np.zeros(size, dtype=np.int64)
+    for features in documents:
+        texts[features] += 1
     # The last feature is the constant.
     documents = [np.append(features[texts[features] >= LEAST_TEXTS], size) for features in documents]
     for _ in range(EPOCHS):
@@ -100,15 +102,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("text", "ascending"), ("label", "ascending")])
-        runs = [(owner + first, features) for first, owner, features in text_features(table["text"])]
-        owners = np.concatenate([owner for owner, _ in runs])
-        order = np.argsort(owners, kind="stable")
-        features = np.concatenate([features for _, features in runs])[order].astype(np.int64)
-        cuts = np.searchsorted(owners[order], np.arange(1, len(table)))
-        documents = [np.unique(part) for part in np.split(features, cuts)]
+        documents, none = [], np.zeros(0, dtype=np.int32)
+        for first, owner, features in text_features(table["text"]):
+            documents += [none] * (first - len(documents))  # texts without words at the end of the last run
+            order = np.argsort(owner, kind="stable")
+            cuts = np.searchsorted(owner[order], np.arange(1, owner.max(initial=0) + 1))
+            documents += [np.unique(part) for part in np.split(features[order].astype(np.int32), cuts)]
+        documents += [none] * (len(table) - len(documents))
         model = fit_weights(documents, table["label"].to_numpy())
-        return pa.table({"features": [model.features.tolist()], "weights": [model.weights.tolist()],
-                         "constant": [model.constant]})
+        return pa.table({"features": pa.array([model.features], pa.list_(pa.int64())),
+                         "weights": pa.array([model.weights], pa.list_(pa.float64())), "constant": [model.constant]})
 
     found = (drawn.groupBy(F.lit(0).alias("one")).applyInArrow(
         fit, "features array<long>, weights array<double>, constant double").collect())
