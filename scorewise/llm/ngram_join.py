@@ -7,7 +7,8 @@ Jaccard similarity of at least SHARE. The join treats sets by size:
   with a common subset are linked, nothing is left to verify.
 * Large sets go to inverted lists, but only with the rarest part of their
   shingles: two similar sets must meet there several times. Pairs that do are
-  verified on the whole sets.
+  verified on the whole sets. Where a shingle stands in a set's order tells how many
+  shingles the partner lacks at least, which rules out most pairs that only have a passage in common.
 
 The boundary lies where listing subsets gets dearer than postings. Equal sets are one
 class from the start. In the lists every class is first paired with a single
@@ -40,8 +41,12 @@ POSTING_COST = 8
 SLOTS = 1 << 20
 SLOT_BLOCKS = 64
 ADDING_STEPS = 256
+#: Bits that mark the documents to be verified; they bound what each executor gets of them (4 MB).
+MARKS = 1 << 25
+#: Near copies that are compared with their common partner in one run.
+COMPARED = 256
 #: Similar sets meet in this share of a set's size more postings than one.
-MEETINGS = 1 / 16
+MEETINGS = 1 / 32
 POSTINGS_PER_BUCKET = 1_000_000
 LEAST_BUCKETS = 48
 #: Pairs of a list that are counted at a time.
@@ -171,48 +176,68 @@ def _small_links(classes: DataFrame) -> DataFrame:
 def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -> DataFrame:
     """Pairs of classes and in how many lists they meet: a, b, least (lists needed), n.
 
-    ``postings`` has digest, label, size and rarest. With ``apart`` these are all pairs
-    with different labels; else each class is paired with one member of the list.
+    ``postings`` has digest, size and rarest, and with ``apart`` also label: then these are all
+    pairs with different labels; else each class is paired with one member of the list.
     """
+    columns = {"digest": np.int64, "size": np.int32} | ({"label": np.int64} if apart else {})
+    # The smaller set of a similar pair lacks no more than this part of its shingles, in 256ths.
+    early = 256 * (100 - share) // (100 + share)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.array([len(one) // 8 for one in batch.column("rarest").to_pylist()], dtype=np.int64)
-            shingles = np.frombuffer(b"".join(batch.column("rarest").to_pylist()), dtype=np.uint64)
-            bucket = (mix(shingles) % np.uint64(buckets)).astype(np.int64)
+            rarest = batch.column("rarest").to_pylist()
+            counts = np.array([len(one) // 8 for one in rarest], dtype=np.int64)
+            shingles, owner = mix(np.frombuffer(b"".join(rarest), dtype=np.uint64)), np.repeat(np.arange(len(counts)), counts)
+            classes = {name: batch.column(name).to_numpy().astype(kind) for name, kind in columns.items()}
+            size = classes["size"].astype(np.int64)
+            place = np.arange(len(shingles)) - np.repeat(np.cumsum(counts) - counts, counts)
+            lacks = np.maximum(place + 1 - _meetings(size)[owner], 0) * 256 // size[owner]
+            bucket = (shingles % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            shingles, owner, filled = shingles[order], np.repeat(np.arange(len(counts)), counts)[order], np.flatnonzero(np.diff(cuts))
-            classes = [batch.column(name).to_numpy() for name in ("digest", "label", "size")]
-            packed = [[] for _ in range(5)]
+            # The bucket and half of the hash tell shingles apart well enough to find candidates.
+            shingles, lacks, owner = (shingles[order] >> np.uint64(32)).astype(np.uint32), lacks[order].astype(np.uint8), owner[order]
+            filled, packed = np.flatnonzero(np.diff(cuts)), []
             for at in filled:
                 # The order is stable: a class's shingles of one bucket stand together.
-                rows, many = np.unique(owner[cuts[at]:cuts[at + 1]], return_counts=True)
-                for column, values in zip(packed, (shingles[cuts[at]:cuts[at + 1]], many, *(one[rows] for one in classes)), strict=True):
-                    column.append(values.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(column, pa.binary()) for column in packed)],
-                                             ["bucket", "shingle", "many", "digest", "label", "size"])
+                part = slice(cuts[at], cuts[at + 1])
+                rows, many = np.unique(owner[part], return_counts=True)
+                packed.append([one.tobytes() for one in (shingles[part], lacks[part], many.astype(np.int32),
+                                                         *(one[rows] for one in classes.values()))])
+            names = ["shingle", "lacks", "many", *columns]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled, pa.int64()), *(pa.array([one[at] for one in packed], pa.binary()) for at in range(len(names)))],
+                ["bucket", *names])
 
     def meet(table: pa.Table) -> pa.Table:
-        shingle, many, *classes = (np.frombuffer(b"".join(table[name].to_pylist()), dtype=np.int64)
-                                   for name in ("shingle", "many", "digest", "label", "size"))
-        digest, label, size = (np.repeat(one, many) for one in classes)
-        order = np.lexsort((digest, label, shingle))
-        shingle, digest, label, size = shingle[order], digest[order], label[order], size[order]
+        def column(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+
+        shingle, lacks, many = column("shingle", np.uint32), column("lacks", np.uint8), column("many", np.int32)
+        classes = {name: np.repeat(column(name, kind), many) for name, kind in columns.items()}
+        digest, size = classes["digest"], classes["size"].astype(np.int64)
+        label = classes.get("label", digest)
+        late = lacks > early
+        order = np.lexsort((digest, label, late, shingle))
+        shingle, lacks, late, digest, label, size = (one[order] for one in (shingle, lacks, late, digest, label, size))
         places, found = np.arange(len(shingle)), []
-        new_list = np.diff(shingle, prepend=shingle[:1] - 1) != 0
+        new_list = np.diff(shingle.astype(np.int64), prepend=-1) != 0
 
         def keep(a: np.ndarray, b: np.ndarray) -> None:
-            fits = np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * share
+            common = needed_overlap(size[a], size[b], share)
+            fits = ((label[a] != label[b]) & (np.minimum(size[a], size[b]) >= common)
+                    & (lacks[a] * size[a] <= 256 * (size[a] - common)) & (lacks[b] * size[b] <= 256 * (size[b] - common)))
             a, b = a[fits], b[fits]
             least = np.minimum(_meetings(size[a]), _meetings(size[b]))
-            found.append(_counted(digest[a], digest[b], least, np.ones(len(a), dtype=np.int64)))
+            # A pair's two sets can stand in either order.
+            one, other = (np.minimum(digest[a], digest[b]), np.maximum(digest[a], digest[b])) if apart else (digest[a], digest[b])
+            found.append(_counted(one, other, least, np.ones(len(a), dtype=np.int64)))
 
         if apart:
-            # A posting's partners are those behind the last one with its label, to the end of the list.
-            new_label = new_list | (np.diff(label, prepend=label[:1]) != 0)
+            # An early posting's partners are those behind the last early one with its label, to the end of the list.
+            new_label = new_list | (np.diff(label, prepend=label[:1]) != 0) | (np.diff(late, prepend=late[:1]) != 0)
             ends, label_ends = _next(new_list), _next(new_label)
-            counts = ends - label_ends
+            counts = np.where(late, 0, ends - label_ends)
             busy = np.flatnonzero(counts)
             cuts = np.searchsorted(np.cumsum(counts[busy]), np.arange(PAIRS, counts.sum(), PAIRS))
             for some in np.split(busy, cuts):
@@ -226,8 +251,8 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
         pairs = _counted(*(np.concatenate(column) for column in zip(*found, strict=True))) if found else (empty,) * 4
         return pa.table(dict(zip(("a", "b", "least", "n"), map(pa.array, pairs), strict=True)))
 
-    dealt = postings.select("digest", "label", "size", "rarest").mapInArrow(
-        deal, "bucket long, shingle binary, many binary, digest binary, label binary, size binary")
+    dealt = postings.select("rarest", *columns).mapInArrow(
+        deal, ", ".join(["bucket long", *(f"{name} binary" for name in ("shingle", "lacks", "many", *columns))]))
     return (dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, least long, n long")
             .groupBy("a", "b", "least").agg(F.sum("n").alias("n")))
 
@@ -246,39 +271,54 @@ def _counted(a: np.ndarray, b: np.ndarray, least: np.ndarray, n: np.ndarray) ->
     return a[firsts], b[firsts], least[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is among the given ones, and a few others.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fits = []
-            for mine, theirs in zip(batch.column("mine"), batch.column("theirs"), strict=True):
-                mine, theirs = (np.frombuffer(one.as_py(), dtype=np.uint64) for one in (mine, theirs))
-                both = len(np.intersect1d(mine, theirs, assume_unique=True))
-                fits.append(both * 100 >= share * (len(mine) + len(theirs) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+    A bitmap of fixed size stands for the ids, so that the texts of the other documents
+    needn't be shuffled to find out that nobody asked for them.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    bitmaps = ids.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    place = F.bitmap_bit_position("mark")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
+    return (documents.withColumn("mark", mark).withColumn("block", F.bitmap_bucket_number("mark"))
+            .join(F.broadcast(bitmaps), "block").filter(is_set).select(*documents.columns))
 
-    return (pairs.select("a", "b").join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("theirs")), "b")
-            .join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("mine")), "a")
-            .select("a", "b", "mine", "theirs").mapInArrow(compare, "a long, b long"))
 
+def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.
 
-def _sets_of(documents: DataFrame, members: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """The whole shingle sets of some classes, each from the text of one document."""
+    ``texts`` has id and text. The text of b comes once for COMPARED partners, and before them.
+    """
+    spark = pairs.sparkSession
+    runs = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED).alias("runs"))
+    members = pairs.join(runs, "b").select(
+        F.col("a").alias("digest"), "b", F.pmod(F.xxhash64("a"), "runs").alias("run"), F.lit(1).alias("place"))
+    members = members.union(runs.select(
+        F.col("b").alias("digest"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)), F.lit(0)))
+    members = _written(spark, members.join(classes.select("digest", "id"), "digest"), "members")
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, theirs = None, None
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), words))
-            # Where an id comes again, another row's text may have come too.
-            right = np.array([_digest(shingles) for shingles in sets]) == batch.column(0).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles.tobytes() for shingles in sets], pa.binary())],
-                ["digest", "shingles"]).filter(pa.array(right))
+            links = []
+            rows = zip(*(batch.column(name).to_pylist() for name in ("digest", "b", "run", "place")), strict=True)
+            for (digest, b, run, place), mine in zip(rows, shingle_sets(batch.column("text"), words), strict=True):
+                if _digest(mine) != digest:  # where an id comes again, another row's text has come too
+                    continue
+                if place == 0:
+                    current, theirs = (b, run), mine
+                elif current == (b, run):
+                    both = len(np.intersect1d(mine, theirs, assume_unique=True))
+                    if both * 100 >= share * (len(mine) + len(theirs) - both):
+                        links.append((digest, b))
+            a, b = zip(*links, strict=True) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    built = texts.join(members.select("id", "digest"), "id").select("digest", "text").mapInArrow(
-        build, "digest long, shingles binary")
-    return _written(documents.sparkSession, built, "shingles")
+    return (_marked(texts, members).join(members, "id").select("digest", "b", "run", "place", "text")
+            .repartition("b", "run").sortWithinPartitions("b", "run", "place").mapInArrow(compare, "a long, b long"))
 
 
 def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -300,27 +340,17 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     buckets = max(LEAST_BUCKETS, int(postings // POSTINGS_PER_BUCKET))
 
     # First links: each class with the partner it meets most often.
-    met = _meeting_pairs(large.withColumn("label", F.col("digest")), share, buckets, apart=False)
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    met = _meeting_pairs(large, share, buckets, apart=False)
     first = _written(spark, met.filter("n >= least / 2").groupBy("a").agg(F.max_by("b", "n").alias("b")), "pairs")
-
-    def sets_of(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        members = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-        if known is not None:
-            members = members.join(known, "digest", "left_anti")
-        members = _written(spark, one_each.select("id", "digest").join(members, "digest"), "members")
-        return _sets_of(documents, members, id_col, text_col, words)
-
-    sets = sets_of(first)
-    links = _written(spark, _verified(first, sets, share).union(_small_links(one_each)), "links")
+    links = _written(spark, _verified(first, one_each, texts, words, share).union(_small_links(one_each)), "links")
     labels = connected_components(links)
 
     # Then all pairs that these links leave apart.
     labelled = large.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "label", F.coalesce("label", "digest"))
     rest = _written(spark, _meeting_pairs(labelled, share, buckets, apart=True).filter("n >= least"), "pairs")
-    # Most of these sets are there already; the texts of the others are few.
-    sets = sets.union(sets_of(rest, sets.select("digest")))
-    labels = connected_components(links.union(_verified(rest, sets, share)))
+    labels = connected_components(links.union(_verified(rest, one_each, texts, words, share)))
 
     grouped = (one_each.select("digest", "id").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
                .withColumn("label", F.coalesce("label", "digest")))
