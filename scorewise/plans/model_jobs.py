@@ -397,18 +397,21 @@ def row_models(spark: SparkSession, data_dir: str, domain: str = "relation", see
     return base
 
 
+def _holdout_predictions(spark: SparkSession, data_dir: str, domain: str, which: str, seed: int) -> DataFrame:
+    fitted = md.fit_domain(read_table(spark, data_dir, "training_rows"), domain,
+                           "cust_id", LABEL, seed=seed, fit_gbt=which == "gbt")
+    fitted.holdout.unpersist()
+    return fitted.holdout.select("cust_id", "label", F.col(which).alias("prediction"))
+
+
 def train_rf(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> DataFrame:
-    """Hold-out predictions of a domain's forest fitted on the training side."""
-    base = row_models(spark, data_dir, domain, seed)
-    return spark.read.parquet(f"{base}/{domain}/holdout").select(
-        "cust_id", "label", F.col("rf").alias("prediction"))
+    """Fit a domain's forest on the training side; its hold-out predictions."""
+    return _holdout_predictions(spark, data_dir, domain, "rf", seed)
 
 
 def train_gbt(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> DataFrame:
-    """Hold-out predictions of a domain's boosted trees fitted on the training side."""
-    base = row_models(spark, data_dir, domain, seed)
-    return spark.read.parquet(f"{base}/{domain}/holdout").select(
-        "cust_id", "label", F.col("gbt").alias("prediction"))
+    """Fit a domain's boosted trees on the training side; their hold-out predictions."""
+    return _holdout_predictions(spark, data_dir, domain, "gbt", seed)
 
 
 def _predict_with_row_model(spark: SparkSession, data_dir: str, domain: str, which: str) -> DataFrame:
@@ -440,14 +443,12 @@ def save_and_load_models(spark: SparkSession, data_dir: str, domain: str = "rela
     md.save_model(fitted.model, target)
     loaded = PipelineModel.load(target)
     c = md.cols(domain)
-    rf_l, gbt_l = loaded.stages[3], loaded.stages[4]
-    rf_l.setPredictionCol("rf_loaded")
-    gbt_l.setPredictionCol("gbt_loaded")
     rows = read_table(spark, data_dir, "scoring_rows")
-    scored = fitted.model.transform(rows)
-    scored = gbt_l.transform(rf_l.transform(scored))
-    return scored.select("id", F.col(c["rf"]).alias("rf_fitted"), "rf_loaded",
-                         F.col(c["gbt"]).alias("gbt_fitted"), "gbt_loaded")
+    # Only the raw attributes go on to the loaded pipeline, so its own scaler is used too.
+    scored = fitted.model.transform(rows).select(
+        *rows.columns, F.col(c["rf"]).alias("rf_fitted"), F.col(c["gbt"]).alias("gbt_fitted"))
+    return loaded.transform(scored).select("id", "rf_fitted", F.col(c["rf"]).alias("rf_loaded"),
+                                           "gbt_fitted", F.col(c["gbt"]).alias("gbt_loaded"))
 
 
 def cross_validate_domain(spark: SparkSession, data_dir: str, domain: str = "relation",

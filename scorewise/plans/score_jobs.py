@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewise.operators import models as md
 from scorewise.operators import scores as sc
-from scorewise.operators.domains import DOMAINS
+from scorewise.operators.domains import DOMAINS, SCORE
 from scorewise.session import new_work_dir, read_table
 from scorewise.sources import score_store, storage
 
@@ -121,28 +125,32 @@ def read_domain_scores(spark: SparkSession, data_dir: str, base: str | None = No
     return score_store.read_domain_scores(spark, base)
 
 
+def _refused(write: Callable[..., object], *args) -> bool:
+    """Whether a write is refused because its folder exists; any other error is raised."""
+    try:
+        write(*args)
+    except storage.FolderExistsError:
+        return True
+    return False
+
+
 def refuse_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each domain's scores twice to one folder; the second write must
-    be refused and leave the first intact."""
+    """Write each domain's scores and a pipeline twice to the same folders; the
+    second writes must be refused and leave the first intact."""
     base = new_work_dir(spark, "refuse-overwrite")
     current = _current(spark, data_dir)
     rows = []
-    for d in DOMAINS:
-        part = current.where(F.col("domain") == d).select(
-            "id", F.col("score").alias(DOMAINS[d].score_column))
-        target = score_store.predict_path(base, d)
-        try:
-            score_store.write_committed(part, target)
-            first_ok = True
-        except Exception:
-            first_ok = False
-        try:
-            part.write.parquet(target)
-            second_refused = False
-        except Exception:
-            second_refused = True
-        kept = spark.read.parquet(target).count() if storage.exists(spark, target) else 0
-        rows.append((d, first_ok, second_refused, kept))
+    for d, spec in DOMAINS.items():
+        part = current.where(F.col("domain") == d).select("id", F.col("score").alias(spec.score_column))
+        # The rule doesn't depend on what was fitted: the unfitted stages will do.
+        pipeline = PipelineModel(stages=[md.feature_stage(spec, SCORE), md.assembler_stage(spec)])
+        writes = [(score_store.write_committed, part, score_store.predict_path(base, d)),
+                  (md.save_model, pipeline, score_store.model_path(base, d))]
+        first = [_refused(*write) for write in writes]
+        second = [_refused(*write) for write in writes]
+        PipelineModel.load(score_store.model_path(base, d))
+        kept = spark.read.parquet(score_store.predict_path(base, d)).count()
+        rows.append((d, not any(first), all(second), kept))
     return spark.createDataFrame(
         rows, "domain string, first_ok boolean, second_refused boolean, rows_kept bigint")
 

@@ -138,3 +138,19 @@ def test_strict_training_fails_on_damaged_lines(spark, small, tmp_path):
     assert lj.quarantine_training_csv(spark, small).where("status = 'bad'").count() > 0
     with pytest.raises(Exception, match="bad landed line"):
         mj.train_domains(spark, lines, str(tmp_path / "strict"), ["relation"], strict=True)
+
+
+def test_forest_job_fits_on_each_call(spark, small, fitted, monkeypatch):
+    fits = []
+    fit_domain = md.fit_domain
+    monkeypatch.setattr(md, "fit_domain", lambda *args, **options: fits.append(1) or fit_domain(*args, **options))
+    for _ in range(2):
+        rows = mj.train_rf(spark, small).collect()
+        assert len(rows) == fitted.n_holdout and all(0 <= row.prediction <= 1 for row in rows)
+    assert len(fits) == 2
+
+
+def test_loaded_models_score_like_fitted_ones(spark, small):
+    rows = mj.save_and_load_models(spark, small).collect()
+    assert len(rows) == read_table(spark, small, "scoring_rows").count()
+    assert all(row.rf_fitted == row.rf_loaded and row.gbt_fitted == row.gbt_loaded for row in rows)
