@@ -11,10 +11,11 @@ Jaccard similarity of at least SHARE. The join treats sets by size:
   shingles the partner lacks at least, which rules out most pairs that only have a passage in common.
 
 The boundary lies where listing subsets gets dearer than postings. Equal sets are one
-class from the start. In the lists every class is first paired with a single
-partner; what these links connect needs no further pairs, and only pairs that are
-still apart are counted and verified. So many near copies of one text cost as
-many comparisons as there are copies, and still no link between components is lost.
+class from the start. In the lists every class is first paired with a few
+partners, in rounds that each join more of a group of near copies; what these links
+connect needs no further pairs, and only pairs that are still apart are counted and
+verified. So many near copies of one text cost a few comparisons for each
+copy, and still no link between components is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.components import connected_components
@@ -45,6 +46,9 @@ ADDING_STEPS = 256
 MARKS = 1 << 25
 #: Near copies that are compared with their common partner in one run.
 COMPARED = 256
+#: Rounds that link each class to other components, and the partners it is compared with in each.
+ROUNDS = 2
+PARTNERS = 3
 #: Similar sets meet in this share of a set's size more postings than one.
 MEETINGS = 1 / 32
 POSTINGS_PER_BUCKET = 1_000_000
@@ -173,13 +177,14 @@ def _small_links(classes: DataFrame) -> DataFrame:
     return keys.join(smallest, "key").select(F.col("digest").alias("a"), "b").filter("a != b").distinct()
 
 
-def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -> DataFrame:
-    """Pairs of classes and in how many lists they meet: a, b, least (lists needed), n.
+def _meeting_pairs(postings: DataFrame, share: int, buckets: int, turn: int | None = None) -> DataFrame:
+    """Pairs of classes with different labels and in how many lists they meet: a, b, least (lists needed), n.
 
-    ``postings`` has digest, size and rarest, and with ``apart`` also label: then these are all
-    pairs with different labels; else each class is paired with one member of the list.
+    ``postings`` has digest, size, label and rarest. With a ``turn`` each class is paired with one
+    member of each list only, else these are all pairs. That member has the fewest rarer shingles, so
+    among near copies it has changed least and is similar to most; the next turn takes the next one.
     """
-    columns = {"digest": np.int64, "size": np.int32} | ({"label": np.int64} if apart else {})
+    columns = {"digest": np.int64, "size": np.int32, "label": np.int64}
     # The smaller set of a similar pair lacks no more than this part of its shingles, in 256ths.
     early = 256 * (100 - share) // (100 + share)
 
@@ -215,10 +220,9 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
 
         shingle, lacks, many = column("shingle", np.uint32), column("lacks", np.uint8), column("many", np.int32)
         classes = {name: np.repeat(column(name, kind), many) for name, kind in columns.items()}
-        digest, size = classes["digest"], classes["size"].astype(np.int64)
-        label = classes.get("label", digest)
+        digest, size, label = classes["digest"], classes["size"].astype(np.int64), classes["label"]
         late = lacks > early
-        order = np.lexsort((digest, label, late, shingle))
+        order = np.lexsort((digest, label, late, shingle) if turn is None else (digest, lacks, shingle))
         shingle, lacks, late, digest, label, size = (one[order] for one in (shingle, lacks, late, digest, label, size))
         places, found = np.arange(len(shingle)), []
         new_list = np.diff(shingle.astype(np.int64), prepend=-1) != 0
@@ -230,10 +234,10 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
             a, b = a[fits], b[fits]
             least = np.minimum(_meetings(size[a]), _meetings(size[b]))
             # A pair's two sets can stand in either order.
-            one, other = (np.minimum(digest[a], digest[b]), np.maximum(digest[a], digest[b])) if apart else (digest[a], digest[b])
+            one, other = (np.minimum(digest[a], digest[b]), np.maximum(digest[a], digest[b])) if turn is None else (digest[a], digest[b])
             found.append(_counted(one, other, least, np.ones(len(a), dtype=np.int64)))
 
-        if apart:
+        if turn is None:
             # An early posting's partners are those behind the last early one with its label, to the end of the list.
             new_label = new_list | (np.diff(label, prepend=label[:1]) != 0) | (np.diff(late, prepend=late[:1]) != 0)
             ends, label_ends = _next(new_list), _next(new_label)
@@ -246,7 +250,8 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, apart: bool) -
                 keep(np.repeat(some, many), np.repeat(label_ends[some], many) + inside)
         else:
             first = np.maximum.accumulate(np.where(new_list, places, 0))
-            keep(places[~new_list], first[~new_list])
+            partner = np.minimum(first + turn, _next(new_list) - 1)
+            keep(places[places != partner], partner[places != partner])
         empty = np.zeros(0, dtype=np.int64)
         pairs = _counted(*(np.concatenate(column) for column in zip(*found, strict=True))) if found else (empty,) * 4
         return pa.table(dict(zip(("a", "b", "least", "n"), map(pa.array, pairs), strict=True)))
@@ -321,6 +326,12 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
             .repartition("b", "run").sortWithinPartitions("b", "run", "place").mapInArrow(compare, "a long, b long"))
 
 
+def _labelled(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The classes with the label of their component so far; one without links is its own."""
+    return classes.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+        "label", F.coalesce("label", "digest"))
+
+
 def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    words: int = SHINGLE_WORDS, share: int = SHARE) -> DataFrame:
     """Find groups of documents that are connected by near-duplicate links.
@@ -339,21 +350,22 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     postings = large.agg(F.sum(F.octet_length("rarest") / 8)).first()[0] or 0
     buckets = max(LEAST_BUCKETS, int(postings // POSTINGS_PER_BUCKET))
 
-    # First links: each class with the partner it meets most often.
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    met = _meeting_pairs(large, share, buckets, apart=False)
-    first = _written(spark, met.filter("n >= least / 2").groupBy("a").agg(F.max_by("b", "n").alias("b")), "pairs")
-    links = _written(spark, _verified(first, one_each, texts, words, share).union(_small_links(one_each)), "links")
+    links = _written(spark, _small_links(one_each), "links")
     labels = connected_components(links)
+    for turn in range(ROUNDS):
+        met = _meeting_pairs(_labelled(large, labels), share, buckets, turn).filter("n >= least / 2")
+        most = Window.partitionBy("a").orderBy(F.desc("n"), "b")
+        few = _written(spark, met.withColumn("rank", F.row_number().over(most)).filter(
+            F.col("rank") <= PARTNERS).select("a", "b"), "pairs")
+        links = _written(spark, links.union(_verified(few, one_each, texts, words, share)), "links")
+        labels = connected_components(links)
 
     # Then all pairs that these links leave apart.
-    labelled = large.join(labels.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
-        "label", F.coalesce("label", "digest"))
-    rest = _written(spark, _meeting_pairs(labelled, share, buckets, apart=True).filter("n >= least"), "pairs")
+    rest = _written(spark, _meeting_pairs(_labelled(large, labels), share, buckets).filter("n >= least"), "pairs")
     labels = connected_components(links.union(_verified(rest, one_each, texts, words, share)))
 
-    grouped = (one_each.select("digest", "id").join(labels.withColumnRenamed("node", "digest"), "digest", "left")
-               .withColumn("label", F.coalesce("label", "digest")))
+    grouped = _labelled(one_each.select("digest", "id"), labels)
     smallest = grouped.groupBy("label").agg(F.min("id").alias("component_id"))
     components = grouped.join(smallest, "label").select("digest", "component_id")
     return described.select("id", "size", "digest").join(components, "digest", "left").select(
