@@ -53,8 +53,10 @@ PARTNERS = 3
 MEETINGS = 1 / 32
 POSTINGS_PER_BUCKET = 1_000_000
 LEAST_BUCKETS = 48
+#: Rows whose sets are described at a time.
+ROWS = 1000
 #: Pairs of a list that are counted at a time.
-PAIRS = 4_000_000
+PAIRS = 500_000
 
 
 def needed_overlap(a, b, share: int):
@@ -141,7 +143,7 @@ def _describe(documents: DataFrame, id_col: str, text_col: str, words: int, shar
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = common.astype(np.uint64) << np.uint64(59)
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             sizes, digests, subsets, rarest = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 size = len(shingles)

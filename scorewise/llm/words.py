@@ -26,7 +26,7 @@ _PLACE = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                    0x589965CC75374CC3, 0x1D8E4E27C47D124F], dtype=np.uint64)
 #: Texts are hashed in runs of about so many bytes, to bound a task's memory.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
