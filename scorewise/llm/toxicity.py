@@ -68,11 +68,11 @@ def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityMode
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA)
 
     random = np.random.default_rng(5)
-    texts = np.zeros(size, dtype=np.int64)
+    texts = np.zeros(size, dtype=np.int32)
     for features in documents:
         texts[features] += 1
     # The last feature is the constant.
-    documents = [np.append(features[texts[features] >= LEAST_TEXTS], size) for features in documents]
+    documents = [np.append(features[texts[features] >= LEAST_TEXTS], np.int32(size)) for features in documents]
     for _ in range(EPOCHS):
         for row in random.permutation(len(documents)):
             at = documents[row]
@@ -80,9 +80,8 @@ def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityMode
             slope = _sigmoid(w.sum()) - labels[row]
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA * w
             n[at] += slope * slope
-    final = weights(np.arange(size + 1))
-    features = np.flatnonzero(final[:size])
-    return ToxicityModel(features, final[features], float(final[size]))
+    features = np.flatnonzero(np.abs(z[:size]) > L1)
+    return ToxicityModel(features, weights(features), float(weights(size)))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,19 +99,24 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
     drawn = documents.select(id_col, F.coalesce(text_col, F.lit("")).alias("text")).join(
         F.broadcast(drawn), id_col).select("text", "label")
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [b""] * batch.num_rows
+            for first, owner, features in text_features(batch.column("text")):
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(1, owner.max(initial=0) + 1))
+                for at, part in enumerate(np.split(features[order].astype(np.int32), cuts), first):
+                    found[at] = np.unique(part).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("label")], ["features", "label"])
+
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("text", "ascending"), ("label", "ascending")])
-        documents, none = [], np.zeros(0, dtype=np.int32)
-        for first, owner, features in text_features(table["text"]):
-            documents += [none] * (first - len(documents))  # texts without words at the end of the last run
-            order = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[order], np.arange(1, owner.max(initial=0) + 1))
-            documents += [np.unique(part) for part in np.split(features[order].astype(np.int32), cuts)]
-        documents += [none] * (len(table) - len(documents))
+        table = table.sort_by([("features", "ascending"), ("label", "ascending")])
+        documents = [np.frombuffer(features.as_buffer(), dtype=np.int32) for features in table["features"]]
         model = fit_weights(documents, table["label"].to_numpy())
         return pa.table({"features": pa.array([model.features], pa.list_(pa.int64())),
                          "weights": pa.array([model.weights], pa.list_(pa.float64())), "constant": [model.constant]})
 
+    drawn = drawn.mapInArrow(describe, "features binary, label int")
     found = (drawn.groupBy(F.lit(0).alias("one")).applyInArrow(
         fit, "features array<long>, weights array<double>, constant double").collect())
     if not found:
