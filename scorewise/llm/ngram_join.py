@@ -376,7 +376,17 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents with only the first of each group of near duplicates, all columns kept."""
-    kept = link_documents(documents, id_col, text_col, **options).filter(
-        F.col("component_id") == F.col(id_col)).select(id_col)
-    return documents.join(kept, id_col, "left_semi")
+    """The documents with only the first of each group of near duplicates, all columns kept.
+
+    The first is the one with the smallest id, null last. Every row is a document of its
+    own, also if its id is null or comes again.
+    """
+    # Written once, so that a row has the same number whenever it is read.
+    rows = _written(documents.sparkSession, documents.select(
+        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
+    document = F.col("document")
+    linked = link_documents(rows.select("row", document[text_col].alias("text")), "row", "text", **options)
+    first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "row"))
+    kept = (rows.select("row", document[id_col].alias("id")).join(linked.select("row", "component_id"), "row")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -196,6 +196,20 @@ def test_near_duplicates_of_odd_rows(odd_documents):
     assert ngram_join.link_documents(odd_documents).count() == odd_documents.count()
 
 
+def test_near_copies_are_dropped_whatever_their_ids(spark, odd_documents):
+    # Invented texts: near copies that share an id or have none, and others with such ids.
+    text = " ".join(f"w{n}" for n in range(60))
+    copies = [(3, text), (1, text + " a"), (1, text + " b"), (None, text + " c")]
+    others = [(None, "a text without an id"), (None, None), (2, "one of two texts"), (2, "the other has its id")]
+    kept = list(map(tuple, ngram_join.keep_one_of_each(spark.createDataFrame(copies + others, "doc_id long, text string")).collect()))
+    assert Counter(one for one in kept if one not in copies) == Counter(others)
+    assert [doc_id for doc_id, _ in filter(copies.__contains__, kept)] == [1]
+    odd = ngram_join.keep_one_of_each(odd_documents)
+    assert odd.columns == odd_documents.columns
+    # Of three equal texts with another case and two long ones, one each stays.
+    assert sorted(row.doc_id or 0 for row in odd.collect()) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, medium):
     found = queries.document_shards(spark, medium).toPandas()
     sizes = found.groupby("shard")["size"].sum()
