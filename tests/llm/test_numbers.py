@@ -32,6 +32,16 @@ def test_mix_comes_near_its_targets(spark, medium):
     assert abs(sources["target"].sum() - found["size"].sum()) < 1
 
 
+def test_mix_meets_its_targets_beside_a_dominant_text(spark):
+    # Invented texts: in ten sources one is as long as the 200 others together.
+    texts = [(1000 * source + n, "w " * (20_000 if n == 200 else 100), f"a{source}") for source in range(10) for n in range(201)]
+    texts += [(20_000 + n, "w " * 1000, "z") for n in range(100)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    found = mixing.mix_documents(documents, weights=[1.0] * 10 + [15.0]).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum("taken").alias("taken")).toPandas()
+    assert (abs(found["taken"] - found["target"]) <= 50).all(), found
+
+
 def test_mix_of_odd_rows(odd_documents, no_documents):
     found = mixing.mix_documents(odd_documents).collect()
     assert len(found) == odd_documents.count() and all(row.copies <= 3 for row in found)
