@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return packing.pack_documents(docs)
+    """Place every document's token ids in a training sequence."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

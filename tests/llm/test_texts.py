@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scorewise.llm import exact_dedup, ngram_join, packing, pii, queries, sharding, token_files, tokens, words
 from scorewise.session import new_work_dir
 
@@ -104,6 +105,12 @@ def test_packing_places_every_piece(odd_documents):
     check_packing(found, [(row.doc_id, row.text) for row in odd_documents.collect()], 1024)
 
 
+def test_pipeline_ends_in_token_ids(spark, odd_documents):
+    found = rows_of(corpus_pipeline.pack_sequences(spark, odd_documents, ""))
+    ids = sorted(token for row in found for token in np.frombuffer(row["ids"], dtype="<u4").tolist())
+    assert ids == sorted(token for row in odd_documents.collect() for token in plain_ids(row.text).tolist())
+
+
 def test_packing_is_tight(spark, medium):
     found = rows_of(queries.packed_documents(spark, medium))
     texts = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()
