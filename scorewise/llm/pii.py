@@ -36,7 +36,17 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b")
+# Only looks ahead: what follows an account number may be in the run, and may be the next one.
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+))")
+#: Characters of an account number by country: the registered ones, then those in use without registration.
+_IBAN_LENGTHS = {country: length for length, countries in (
+    (15, "NO"), (16, "BE"), (18, "DK FI FK FO GL NL SD"), (19, "MK SI"), (20, "AT BA EE KZ LT LU MN XK"),
+    (21, "CH HR LI LV"), (22, "BG BH CR DE GB GE IE ME RS VA"), (23, "AE GI IL IQ OM SO TL"),
+    (24, "AD CZ ES MD PK RO SA SE SK TN VG"), (25, "LY PT ST"), (26, "IS TR"), (27, "BI DJ FR GR IT MC MR SM"),
+    (28, "AL AZ BY CY DO GT HN HU LB NI PL SV"), (29, "BR EG PS QA UA"), (30, "JO KW MU YE"), (31, "MT SC"),
+    (32, "LC"), (33, "RU"),
+    (25, "AO CV GW MZ"), (26, "DZ IR"), (27, "CF CG CM GA GQ KM MG TD"), (28, "BF BJ CI MA ML NE SN TG"),
+) for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])")
 _DIGITS = str.maketrans("", "", " -().+")
 
@@ -77,6 +87,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country's are, with sound check digits."""
+    free = 0
+    for match in _IBAN.finditer(text):
+        start, run = match.start(), match[1]
+        places = [place for place, letter in enumerate(run) if letter != " "]
+        length = _IBAN_LENGTHS.get(run[:2])
+        if start < free or not length or length > len(places):
+            continue
+        end = start + places[length - 1] + 1
+        behind = text[end:end + 1]
+        if not (behind.isalnum() or behind == "_") and mod_97(text[start:end].replace(" ", "")):
+            free = end
+            yield start, end
+
+
 def _near(pattern: re.Pattern, text: str, start: int, end: int) -> bool:
     return bool(pattern.search(text, max(0, start - CONTEXT), end + CONTEXT))
 
@@ -119,9 +145,8 @@ def find_spans(text: str | None) -> list[Span]:
         before = bisect_left(starts, match.end())
         if not before or ends[before - 1] <= match.start():
             judge("phone", *match.span(), False)
-    for match in _IBAN.finditer(text):
-        if mod_97(match[0].replace(" ", "")):
-            judge("iban", *match.span(), True)
+    for start, end in _accounts(text):
+        judge("iban", start, end, True)
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
 

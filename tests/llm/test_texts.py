@@ -287,6 +287,17 @@ def test_context_decides_on_loose_forms():
     assert pii.find_spans("GB83 WEST 1234 5698 7654 32") == [] and pii.find_spans(None) == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Invented bank accounts before words and numbers that could be part of them.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for after in (" Please", " BIC", " 2024", " 5", "", ".", " X"):
+        found = [s[:3] for s in pii.find_spans(german + after) if s.kind == "iban"]
+        assert found == [("iban", 0, len(german))], after
+    both = [s for s in pii.find_spans(f"{german} {british} AND") if s.kind == "iban"]
+    assert [(s.start, s.end) for s in both] == [(0, 27), (28, 55)]
+    assert not [s for s in pii.find_spans(german + "7 and " + british + "X") if s.kind == "iban"]
+
+
 def test_odd_and_empty_tables(odd_documents, no_documents):
     assert pii.with_personal_data(odd_documents, name="lang").count() == odd_documents.count()
     assert len(pii.find_spans("9" * 50_000 + " " + "a@" * 5_000)) == 0
