@@ -23,7 +23,7 @@ from scorewise.llm.words import mix, text_runs
 from scorewise.session import cut_lineage
 
 FEATURE_BITS = 16
-#: About so many labelled texts fit the trigram model.
+#: About so many labelled texts of each language fit the trigram model.
 TRAINING_ROWS = 8_000
 #: Trigrams of one text aren't independent: its evidence counts as that of so many at most.
 MOST_TRIGRAMS = 40.0
@@ -52,13 +52,18 @@ def train_text_model(labelled: DataFrame, text_col: str = "text", language_col:
                      rows: int = TRAINING_ROWS) -> TextModel:
     """Learn each language's trigrams from texts of known language.
 
-    With more than ``rows`` texts, a random share of about so many is used, by a
-    hash of the text. Null languages and texts are left out.
+    Of a language with more than ``rows`` texts, a random share of about so many is
+    used, by a hash of the text, and at least one. Null languages and texts are left out.
     """
     sound = labelled.filter(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
-    share = rows / max(sound.count(), rows)
-    drawn = sound.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sound = sound.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
+    # One row per language; one without trigrams can't be learned from, so it isn't the text that stands for its language.
+    sizes = sound.groupBy("lang").agg(
+        F.count("*").alias("texts"), F.min(F.when(F.octet_length("text") > 2, F.col("draw"))).alias("least"))
+    drawn = (sound.join(F.broadcast(sizes), "lang")
+             .filter((F.col("draw") < rows / F.col("texts") * (1 << 40)) | (F.col("draw") == F.col("least")))
+             .select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

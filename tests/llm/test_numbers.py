@@ -57,6 +57,13 @@ def test_languages_of_pages(spark, medium):
     assert language_id.identify_languages(odd, model).count() == 3
 
 
+def test_a_rare_language_is_in_the_model(spark):
+    # Invented texts: one in a language of its own among thousands.
+    texts = [(f"text number {n}", "en") for n in range(3000)] + [("ein Text", "de")]
+    model = language_id.train_text_model(spark.createDataFrame(texts, "text string, lang string"), rows=50)
+    assert model.languages == ["de", "en"]
+
+
 def test_toxicity_learns_words_it_was_shown():
     # Invented texts: one word in ten marks the toxic ones.
     random = np.random.default_rng(2)
