@@ -13,7 +13,7 @@ So equal texts share a shard unless they alone would overfill it.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +54,7 @@ def _in_ranges(keyed: DataFrame, splitters: np.ndarray) -> DataFrame:
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Give every document a shard from 0 to ``shards`` - 1 and a slot in it.
 
     Returns one row per document: its id, ``size`` (UTF-8 bytes of the text and
@@ -62,12 +62,12 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, id_col: str = "d
     each shard). The sum of sizes is nearly the same in every shard, as far as
     single documents allow. A null text has no bytes and equals an empty one;
     rows with a null or repeated id are documents like others. No rows give
-    no rows. Other columns are not read.
+    no rows. The columns in ``keep`` are returned too, others are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = cut_lineage(documents.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")))
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"), *keep))
     total = keyed.agg(F.sum("size")).first()[0] or 0
     fair, unit = total / shards, max(total / shards / RANGES_PER_SHARD, 1)
     ranged = _in_ranges(keyed, _splitters(keyed, shards * RANGES_PER_SHARD, total))
@@ -91,14 +91,16 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, id_col: str = "d
     # A few ranges for each unit of a shard, whatever the corpus size.
     placed = cut_lineage(ranged.join(F.broadcast(table), ranges))
     return number_rows(placed, ["shard"], ["key", "id"], "slot").select(
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+        F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot", *keep)
 
 
 def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Write the documents below ``path``, one folder per shard, each row with its slot.
 
-    ``path`` must be new. The ids must be unique and not null.
+    ``path`` must be new. Every row is written once, also if its id is null or comes again.
     """
-    places = shard_documents(documents, shards, id_col, text_col).select(id_col, "shard", "slot")
-    documents.join(places, id_col).write.partitionBy("shard").parquet(path)
+    # Checkpointed, so that a row has the same number, and rows alike the same slots, whenever they are read.
+    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()))
+    places = cut_lineage(shard_documents(rows, shards, id_col, text_col, ["_row"]).select("_row", "shard", "slot"))
+    rows.join(places, "_row").drop("_row").write.partitionBy("shard").parquet(path)

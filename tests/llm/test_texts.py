@@ -241,6 +241,14 @@ def test_shards_of_odd_rows(odd_documents):
         (len(text.encode()) + 16, zlib.crc32(text.encode())) for text in texts)
 
 
+def test_written_shards_hold_every_row_once(spark, odd_documents):
+    sharding.write_shards(odd_documents, path := new_work_dir(spark, "shards"), 3)
+    found = spark.read.parquet(path)
+    assert Counter(map(tuple, found.select(*odd_documents.columns).collect())) == Counter(map(tuple, odd_documents.collect()))
+    slots = found.select("shard", "slot").toPandas()
+    assert all(sorted(one) == list(range(len(one))) for _, one in slots.groupby("shard")["slot"])
+
+
 def plain_spans(text):
     """The base forms as patterns that scan the text once."""
     found = []
