@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import (exact_dedup, language_id, mixing, ngram_join, packing, pii, sharding,
-                           token_files, topk, toxicity)
+from scorewise.llm import (decontamination, exact_dedup, language_id, mixing, ngram_join, packing, pii,
+                           sharding, token_files, topk, toxicity)
 from scorewise.session import new_work_dir, read_table
 
 NEIGHBOURS = 5
@@ -101,3 +101,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and of which items."""
+    found = decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -56,9 +56,12 @@ def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarr
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and where each text's words begin among them."""
-    word = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and where each text's words begin among them.
+
+    ``gaps`` tells for each byte whether it separates words.
+    """
+    word = ~gaps[data]
     if not word.any():
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     begins = word.copy()
