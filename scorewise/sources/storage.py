@@ -30,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, as Spark names the files that it reads."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder, sorted; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its success marker)."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
