@@ -115,12 +115,13 @@ class FittedDomain:
 
 def fit_domain(df: DataFrame, domain: str | DomainSpec, key: str, label: str,
                seed: int = 42, settings: TreeSettings = DEFAULT_SETTINGS,
-               fit_gbt: bool = True, fold: tuple[int, int] | None = None) -> FittedDomain:
+               kinds: tuple[str, ...] = ("rf", "gbt"), fold: tuple[int, int] | None = None) -> FittedDomain:
     """Fit one domain on labelled rows with named attribute columns.
 
     The scaler sees all labelled rows; the trees see the training side of
     the seeded hash split (or, with ``fold=(i, k)``, every fold but ``i``).
-    Forest and boosted trees are fitted concurrently as separate Spark jobs.
+    Forest and boosted trees are fitted concurrently as separate Spark jobs;
+    ``kinds`` leaves one of them out, and its predictions are null.
     """
     spec = get_domain(domain) if isinstance(domain, str) else domain
     c = cols(spec.name)
@@ -141,27 +142,20 @@ def fit_domain(df: DataFrame, domain: str | DomainSpec, key: str, label: str,
         scaled.count()
         vec.unpersist()  # keep one cached copy of the features during the long fits
         train_side = scaled.where(F.col("_side") == "train")
-        rf_est = RandomForestRegressor(featuresCol=c["scaled"], labelCol="label",
-                                       predictionCol=c["rf"], seed=seed, **settings.rf)
-        gbt_est = GBTRegressor(featuresCol=c["scaled"], labelCol="label",
-                               predictionCol=c["gbt"], seed=seed, **settings.gbt)
+        estimators = {"rf": RandomForestRegressor(featuresCol=c["scaled"], labelCol="label",
+                                                  predictionCol=c["rf"], seed=seed, **settings.rf),
+                      "gbt": GBTRegressor(featuresCol=c["scaled"], labelCol="label",
+                                          predictionCol=c["gbt"], seed=seed, **settings.gbt)}
         with ThreadPoolExecutor(max_workers=2) as pool:
-            rf_f = pool.submit(rf_est.fit, train_side)
-            gbt_f = pool.submit(gbt_est.fit, train_side) if fit_gbt else None
+            fits = [pool.submit(estimators[kind].fit, train_side) for kind in kinds]
             counts = {r["_side"]: r["n"] for r in
                       scaled.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-            rf_model = rf_f.result()
-            gbt_model = gbt_f.result() if gbt_f else None
-        stages = [feature_stage(spec, SCORE), assembler_stage(spec), scaler, rf_model]
-        if gbt_model is not None:
-            stages.append(gbt_model)
-        model = PipelineModel(stages=stages)
+            trees = [fit.result() for fit in fits]
+        model = PipelineModel(stages=[feature_stage(spec, SCORE), assembler_stage(spec), scaler, *trees])
         holdout = scaled.where(F.col("_side") == "holdout")
-        holdout = rf_model.transform(holdout)
-        if gbt_model is not None:
-            holdout = gbt_model.transform(holdout)
-        else:
-            holdout = holdout.withColumn(c["gbt"], F.lit(None).cast("double"))
+        for one in trees:
+            holdout = one.transform(holdout)
+        holdout = holdout.withColumns({c[kind]: F.lit(None).cast("double") for kind in estimators if kind not in kinds})
         holdout = holdout.select(key, "label", F.col(c["rf"]).alias("rf"),
                                  F.col(c["gbt"]).alias("gbt")).persist(StorageLevel.MEMORY_AND_DISK)
         holdout.count()

@@ -8,7 +8,6 @@ job does and either set bad lines aside or, when ``strict``, fail.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -24,9 +23,8 @@ from scorewise.operators import evaluation as ev
 from scorewise.operators import models as md
 from scorewise.operators import scores as sc
 from scorewise.operators.domains import DOMAINS, SCORE, get_domain
-from scorewise.plans.landing_jobs import read_typed, write_quarantine
 from scorewise.schema import LABEL
-from scorewise.session import new_work_dir, read_table, shared_dir
+from scorewise.session import new_work_dir, read_table
 from scorewise.sources import landing, score_store, storage
 
 
@@ -76,26 +74,6 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 
 # -- model folders -------------------------------------------------------------
 
-def _fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A key for cached models: input paths with their size and change time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        st = hp.getFileSystem(conf).getFileStatus(hp)
-        parts.append(f"{p}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
-def _cache_base(spark: SparkSession, kind: str, *paths: str) -> str:
-    return f"{shared_dir(spark)}/scorewise/models/{kind}-{_fingerprint(spark, *paths)}"
-
-
-def models_complete(spark: SparkSession, base: str, domains=tuple(DOMAINS)) -> bool:
-    return all(storage.exists(spark, score_store.model_path(base, d)) for d in domains)
-
-
 def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
     """Load the domains' saved pipelines concurrently (each load runs small Spark jobs)."""
     domains = list(domains)
@@ -106,24 +84,35 @@ def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
 
 # -- training ------------------------------------------------------------------
 
-def _good_training_rows(spark: SparkSession, lines: DataFrame, base: str, strict: bool) -> DataFrame:
-    """Typed, named training rows keyed by line_id (bad lines set aside)."""
+def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str | None = None) -> DataFrame:
+    """The good lines as typed rows with a column per attribute, parsed where they are read.
+
+    Bad lines are left out, and written to the folder ``aside`` with their reason if one is
+    given; with ``strict`` any bad line fails the job.
+    """
+    classified = landing.classify_lines(lines, layout)
     if strict:
-        typed = landing.read_lines(lines, landing.TRAINING, strict=True)
-        path = f"{base}/training_rows"
-        score_store.write_committed(typed, path)
+        typed = landing.typed_rows(landing.fail_on_bad_lines(classified), layout, only_ok=False)
     else:
-        ok_path, _ = write_quarantine(lines, landing.TRAINING, f"{base}/training_lines")
-        path = None
-    typed = (spark.read.parquet(path) if path else read_typed(spark, ok_path)).select(
-        "line_id", "attrs", LABEL)
-    return landing.with_named_attributes(typed, landing.TRAINING)
+        typed = landing.typed_rows(classified, layout)
+        if aside:
+            score_store.write_committed(classified.where("status = 'bad'").select(
+                "line_id", "source_file", "line_no", "line", "reason", "bad_field"), aside)
+    return landing.with_named_attributes(typed, layout)
+
+
+def bad_lines_path(base: str, layout: str) -> str:
+    """A new folder for the bad lines of one run."""
+    return f"{base.rstrip('/')}/bad_lines/{layout}-{uuid.uuid4().hex[:12]}"
+
+
+REPORT = ("domain", "model", "n_train", "n_holdout", "mse", "area_under_roc", "area_under_pr")
 
 
 def fit_and_save(rows: DataFrame, domains, base: str, key: str, seed: int,
-                 settings: md.TreeSettings = md.DEFAULT_SETTINGS) -> DataFrame:
-    """Fit every domain (concurrently), save each under ``base/DOMAIN/model``
-    and return the hold-out report: one row per (domain, model)."""
+                 settings: md.TreeSettings = md.DEFAULT_SETTINGS) -> None:
+    """Fit every domain (concurrently) and save each under ``base/DOMAIN/model``, with its
+    hold-out report, one row per model, beside it under ``base/DOMAIN/report``."""
     spark = rows.sparkSession
     targets = {d: score_store.model_path(base, d) for d in domains}
     storage.refuse_existing(spark, *targets.values())
@@ -133,37 +122,45 @@ def fit_and_save(rows: DataFrame, domains, base: str, key: str, seed: int,
             fitted = dict(zip(targets, pool.map(
                 lambda d: md.fit_domain(rows, d, key, LABEL, seed=seed, settings=settings),
                 targets)))
-        for d, f in fitted.items():
-            md.save_model(f.model, targets[d])
     finally:
         rows.unpersist()
     pairs = reduce(DataFrame.unionByName, [
         f.holdout.select(F.lit(d).alias("domain"), F.lit(m).alias("model"), "label",
                          F.col(m).alias("prediction"))
         for d, f in fitted.items() for m in ("rf", "gbt")])
-    report = ev.holdout_report(pairs, ["domain", "model"])
-    sizes = spark.createDataFrame([(d, f.n_train, f.n_holdout) for d, f in fitted.items()],
-                                  "domain string, n_train bigint, n_holdout bigint")
-    out = report.join(sizes, "domain").select(
-        "domain", "model", "n_train", "n_holdout", "mse", "area_under_roc", "area_under_pr")
-    report_path = f"{base}/report-" + "-".join(targets)
-    score_store.write_committed(out, report_path)
-    for f in fitted.values():
+    measured = {(row["domain"], row["model"]): row for row in ev.holdout_report(pairs, ["domain", "model"]).collect()}
+    for d, f in fitted.items():
+        # Without hold-out rows there is nothing to report.
+        report = [(d, m, f.n_train, f.n_holdout, *(measured[d, m][c] for c in REPORT[4:])) for m in ("rf", "gbt") if (d, m) in measured]
+        # The model comes last: a domain that has one is finished.
+        score_store.write_committed(spark.createDataFrame(
+            report, "domain string, model string, n_train bigint, n_holdout bigint, mse double, "
+                    "area_under_roc double, area_under_pr double").coalesce(1), score_store.report_path(base, d), replace=True)
+        md.save_model(f.model, targets[d])
         f.holdout.unpersist()
-    return spark.read.parquet(report_path)
+
+
+def read_reports(spark: SparkSession, base: str, domains) -> DataFrame:
+    """The saved hold-out reports of the given domains."""
+    return spark.read.parquet(*(score_store.report_path(base, d) for d in domains)).select(*REPORT)
 
 
 def train_domains(spark: SparkSession, training_lines: DataFrame, base: str, domains,
                   seed: int = 42, strict: bool = False,
-                  settings: md.TreeSettings = md.DEFAULT_SETTINGS) -> DataFrame:
+                  settings: md.TreeSettings = md.DEFAULT_SETTINGS, resume: bool = False) -> DataFrame:
     """Validate landed training lines once and fit the given domains on the
-    good rows, split by line_id; models go to ``base/DOMAIN/model``."""
-    for d in domains:
-        get_domain(d)
-    storage.refuse_existing(spark, *[score_store.model_path(base, d) for d in domains])
-    # Each training keeps its input apart, so domains can follow one another and a stopped one be repeated.
-    rows = _good_training_rows(spark, training_lines, storage.attempt_path(f"{base}/training_input"), strict)
-    return fit_and_save(rows, list(domains), base, "line_id", seed, settings)
+    good rows, split by line_id; models go to ``base/DOMAIN/model``.
+
+    An existing model is refused; with ``resume`` it is kept, and only the domains without one
+    are fitted, so a training that stopped between two domains can be taken up again.
+    """
+    domains = [get_domain(d).name for d in domains]
+    todo = [d for d in domains if not (resume and storage.exists(spark, score_store.model_path(base, d)))]
+    storage.refuse_existing(spark, *[score_store.model_path(base, d) for d in todo])
+    if todo:
+        rows = good_rows(training_lines, landing.TRAINING, strict, bad_lines_path(base, landing.TRAINING))
+        fit_and_save(rows, todo, base, "line_id", seed, settings)
+    return read_reports(spark, base, domains)
 
 
 def train_domain_models(spark: SparkSession, data_dir: str, domain: str = "relation",
@@ -183,39 +180,8 @@ def train_all_domains(spark: SparkSession, data_dir: str, base: str | None = Non
                          list(DOMAINS), seed, strict)
 
 
-def line_models(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
-    """Folder of the five domains' models trained on the landed training
-    lines of ``data_dir``; trained once and reused while the input is unchanged."""
-    src = f"{data_dir.rstrip('/')}/training_csv_lines.parquet"
-    base = _cache_base(spark, f"lines-seed{seed}", src)
-    missing = [d for d in DOMAINS if not storage.exists(spark, score_store.model_path(base, d))]
-    if missing:
-        _train_missing(spark, data_dir, base, missing, seed)
-    return base
-
-
-def _train_missing(spark: SparkSession, data_dir: str, base: str, missing, seed: int) -> None:
-    lines = read_table(spark, data_dir, "training_csv_lines")
-    rows = _good_training_rows(spark, lines, new_work_dir(spark, "train-input"), strict=False)
-    fit_and_save(rows, missing, base, "line_id", seed)
-
-
 # -- scoring landed lines ----------------------------------------------------------
 
-def good_scoring_rows(spark: SparkSession, lines: DataFrame, base: str, strict: bool) -> DataFrame:
-    """Typed, named scoring rows of the good lines (bad lines set aside)."""
-    if strict:
-        typed = landing.read_lines(lines, landing.SCORING, strict=True)
-        path = f"{base}/scoring_rows"
-        score_store.write_committed(typed, path)
-    else:
-        ok_path, _ = write_quarantine(lines, landing.SCORING, f"{base}/scoring_lines")
-        path = None
-    typed = (spark.read.parquet(path) if path else read_typed(spark, ok_path)).select(
-        "line_id", "id", "attrs", "score")
-    return landing.with_named_attributes(typed, landing.SCORING)
-
-
 def score_rows(rows: DataFrame, models: dict[str, PipelineModel], composite: bool = False) -> DataFrame:
     """line_id, id and each domain's score column (plus score_all if asked),
     all domains in one pass over ``rows``."""
@@ -226,36 +192,11 @@ def score_rows(rows: DataFrame, models: dict[str, PipelineModel], composite: boo
     return sc.with_composite(out) if composite else out
 
 
-def _score_lines_job(spark: SparkSession, data_dir: str, domains, strict: bool = False) -> DataFrame:
-    base = line_models(spark, data_dir)
-    rows = good_scoring_rows(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                             new_work_dir(spark, "score-input"), strict)
-    return score_rows(rows, load_models(base, domains))
-
-
-def score_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume scores (forest and boosted trees blended) of every good scoring line."""
-    return _score_lines_job(spark, data_dir, ["consume"])
-
-
-def score_finance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finance scores (forest only) of every good scoring line."""
-    return _score_lines_job(spark, data_dir, ["finance"])
-
-
-def score_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interaction scores (forest only) of every good scoring line."""
-    return _score_lines_job(spark, data_dir, ["interaction"])
-
-
-def score_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People scores (forest and boosted trees blended) of every good scoring line."""
-    return _score_lines_job(spark, data_dir, ["people"])
-
-
-def score_relation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relation scores (forest only) of every good scoring line."""
-    return _score_lines_job(spark, data_dir, ["relation"])
+def score_lines(spark: SparkSession, data_dir: str, models: str, domain: str, strict: bool = False) -> DataFrame:
+    """One domain's score of every good landed scoring line, by the models saved under
+    ``models``: line_id, id and the domain's score column. Nothing is written."""
+    loaded = load_models(models, [get_domain(domain).name])
+    return score_rows(good_rows(read_table(spark, data_dir, "scoring_csv_lines"), landing.SCORING, strict), loaded)
 
 
 def predict_domains(spark: SparkSession, scoring_lines: DataFrame, model_base: str,
@@ -265,9 +206,8 @@ def predict_domains(spark: SparkSession, scoring_lines: DataFrame, model_base: s
     validation, and save each domain to ``out_base/DOMAIN/predict``.
 
     Without ``resume`` an existing target folder is refused. With ``resume``
-    complete folders (committed, with their success marker) are kept and
-    only the missing domains are scored; a folder is only ever committed
-    whole, so an interrupted attempt never counts as complete.
+    complete folders (with their success marker) are kept; the other domains
+    are scored, and a partly written folder makes way for the whole one.
     """
     for d in domains:
         get_domain(d)
@@ -278,13 +218,12 @@ def predict_domains(spark: SparkSession, scoring_lines: DataFrame, model_base: s
         storage.refuse_existing(spark, *targets.values())
         todo = list(domains)
     if todo:
-        rows = good_scoring_rows(spark, scoring_lines, f"{out_base}/_input-{uuid.uuid4().hex[:12]}",
-                                 strict)
+        rows = good_rows(scoring_lines, landing.SCORING, strict, bad_lines_path(out_base, landing.SCORING))
         scored = score_rows(rows, load_models(model_base, todo)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for d in todo:
                 col = get_domain(d).score_column
-                score_store.write_committed(scored.select("line_id", "id", col), targets[d])
+                score_store.write_committed(scored.select("line_id", "id", col), targets[d], replace=resume)
         finally:
             scored.unpersist()
     return read_predictions(spark, out_base, domains)
@@ -298,28 +237,18 @@ def read_predictions(spark: SparkSession, out_base: str, domains=tuple(DOMAINS))
     return reduce(DataFrame.unionByName, parts)
 
 
-def predict_domain_scores(spark: SparkSession, data_dir: str, domain: str = "consume",
-                          base: str | None = None, strict: bool = False,
-                          models: str | None = None) -> DataFrame:
-    """Score every good landed scoring line for one domain and save the scores.
-
-    ``models`` is the folder of a training run; without one, models are fitted
-    on the landed training lines.
-    """
-    get_domain(domain)
-    out = base or new_work_dir(spark, "predict")
-    preds = predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                            models or line_models(spark, data_dir), out, [domain], strict)
+def predict_domain_scores(spark: SparkSession, data_dir: str, base: str, domain: str = "consume",
+                          strict: bool = False, models: str | None = None) -> DataFrame:
+    """Score every good landed scoring line for one domain with the models saved under
+    ``base`` (or ``models``) and save the scores under ``base/DOMAIN/predict``."""
+    preds = predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"), models or base, base, [domain], strict)
     return preds.select("line_id", "id", "score")
 
 
-def predict_all_domains(spark: SparkSession, data_dir: str, base: str | None = None,
-                        strict: bool = False, models: str | None = None) -> DataFrame:
-    """Score every good landed scoring line in all five domains and save them
-    (``models`` as in ``predict_domain_scores``)."""
-    out = base or new_work_dir(spark, "predict")
-    return predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                           models or line_models(spark, data_dir), out, list(DOMAINS), strict)
+def predict_all_domains(spark: SparkSession, data_dir: str, base: str, strict: bool = False,
+                        models: str | None = None) -> DataFrame:
+    """``predict_domain_scores`` for all five domains, with one read of the lines."""
+    return predict_domains(spark, read_table(spark, data_dir, "scoring_csv_lines"), models or base, base, list(DOMAINS), strict)
 
 
 def combine_predictions(spark: SparkSession, out_base: str) -> DataFrame:
@@ -333,17 +262,14 @@ def combine_predictions(spark: SparkSession, out_base: str) -> DataFrame:
     return sc.with_composite(wide)
 
 
-def score_all_domains_one_pass(spark: SparkSession, data_dir: str, base: str | None = None,
-                               strict: bool = False, models: str | None = None) -> DataFrame:
-    """All five domain scores and the composite from one scan of the lines;
-    the composite table is written to ``base/composite`` (``models`` as in
-    ``predict_domain_scores``)."""
-    out = base or new_work_dir(spark, "one-pass")
-    target = score_store.composite_path(out)
+def score_all_domains_one_pass(spark: SparkSession, data_dir: str, base: str, strict: bool = False,
+                               models: str | None = None) -> DataFrame:
+    """All five domain scores and the composite from one scan of the lines, by the models
+    saved under ``base`` (or ``models``); the table is written to ``base/composite``."""
+    target = score_store.composite_path(base)
     storage.refuse_existing(spark, target)
-    loaded = load_models(models or line_models(spark, data_dir))
-    rows = good_scoring_rows(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                             storage.attempt_path(f"{out}/input"), strict)
+    loaded = load_models(models or base)
+    rows = good_rows(read_table(spark, data_dir, "scoring_csv_lines"), landing.SCORING, strict, bad_lines_path(base, landing.SCORING))
     score_store.write_committed(score_rows(rows, loaded, composite=True), target)
     return spark.read.parquet(target)
 
@@ -366,10 +292,10 @@ def train_predict_combine(spark: SparkSession, data_dir: str, base: str | None =
     return spark.read.parquet(score_store.composite_path(base))
 
 
-def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per domain and model, each feature's importance in the saved forest
-    and boosted trees (trained on the landed training lines), by position."""
-    models = load_models(line_models(spark, data_dir))
+def feature_importance_report(spark: SparkSession, models: str) -> DataFrame:
+    """Per domain and model, each feature's importance in the forest and the
+    boosted trees saved under ``models``, by position."""
+    models = load_models(models)
     rows = []
     for d, model in models.items():
         spec = get_domain(d)
@@ -382,55 +308,41 @@ def feature_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- single models over the customer tables --------------------------------------
 
-def row_models(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> str:
-    """Folder with one domain's models fitted on ``training_rows`` (keyed by
-    cust_id) and their hold-out predictions; fitted once per input."""
-    src = f"{data_dir.rstrip('/')}/training_rows.parquet"
-    base = _cache_base(spark, f"rows-{domain}-seed{seed}", src)
-    holdout_path = f"{base}/{domain}/holdout"
-    if not storage.exists(spark, holdout_path):
-        fitted = md.fit_domain(read_table(spark, data_dir, "training_rows"), domain,
-                               "cust_id", LABEL, seed=seed)
-        md.save_model(fitted.model, score_store.model_path(base, domain))
-        score_store.write_committed(fitted.holdout, holdout_path)
-        fitted.holdout.unpersist()
-    return base
-
-
-def _holdout_predictions(spark: SparkSession, data_dir: str, domain: str, which: str, seed: int) -> DataFrame:
-    fitted = md.fit_domain(read_table(spark, data_dir, "training_rows"), domain,
-                           "cust_id", LABEL, seed=seed, fit_gbt=which == "gbt")
+def _train_one(spark: SparkSession, data_dir: str, domain: str, which: str, seed: int, base: str | None) -> DataFrame:
+    target = score_store.model_path(base or new_work_dir(spark, f"train-{which}"), get_domain(domain).name)
+    storage.refuse_existing(spark, target)
+    fitted = md.fit_domain(read_table(spark, data_dir, "training_rows"), domain, "cust_id", LABEL, seed=seed, kinds=(which,))
+    md.save_model(fitted.model, target)
     fitted.holdout.unpersist()
     return fitted.holdout.select("cust_id", "label", F.col(which).alias("prediction"))
 
 
-def train_rf(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> DataFrame:
-    """Fit a domain's forest on the training side; its hold-out predictions."""
-    return _holdout_predictions(spark, data_dir, domain, "rf", seed)
+def train_rf(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42, base: str | None = None) -> DataFrame:
+    """Fit a domain's forest on the training side and save it under ``base/DOMAIN/model`` (a new
+    ``base`` by default); its hold-out predictions."""
+    return _train_one(spark, data_dir, domain, "rf", seed, base)
 
 
-def train_gbt(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42) -> DataFrame:
-    """Fit a domain's boosted trees on the training side; their hold-out predictions."""
-    return _holdout_predictions(spark, data_dir, domain, "gbt", seed)
+def train_gbt(spark: SparkSession, data_dir: str, domain: str = "relation", seed: int = 42, base: str | None = None) -> DataFrame:
+    """``train_rf`` for a domain's boosted trees."""
+    return _train_one(spark, data_dir, domain, "gbt", seed, base)
 
 
-def _predict_with_row_model(spark: SparkSession, data_dir: str, domain: str, which: str) -> DataFrame:
-    base = row_models(spark, data_dir, domain)
-    model = md.load_model(score_store.model_path(base, domain))
-    rows = good_scoring_rows(spark, read_table(spark, data_dir, "scoring_csv_lines"),
-                             new_work_dir(spark, "score-input"), strict=False)
-    out = model.transform(rows)
-    return out.select("line_id", "id", F.col(md.cols(domain)[which]).alias("prediction"))
+def _predict_one(spark: SparkSession, data_dir: str, models: str, domain: str, which: str) -> DataFrame:
+    model = md.load_model(score_store.model_path(models, get_domain(domain).name))
+    rows = good_rows(read_table(spark, data_dir, "scoring_csv_lines"), landing.SCORING)
+    rows = rows.select("line_id", "id", *get_domain(domain).raw_attributes())
+    return model.transform(rows).select("line_id", "id", F.col(md.cols(domain)[which]).alias("prediction"))
 
 
-def predict_rf(spark: SparkSession, data_dir: str, domain: str = "relation") -> DataFrame:
-    """Saved forest predictions for every good landed scoring line."""
-    return _predict_with_row_model(spark, data_dir, domain, "rf")
+def predict_rf(spark: SparkSession, data_dir: str, models: str, domain: str = "relation") -> DataFrame:
+    """Every good landed scoring line's prediction by the forest saved under ``models``."""
+    return _predict_one(spark, data_dir, models, domain, "rf")
 
 
-def predict_gbt(spark: SparkSession, data_dir: str, domain: str = "relation") -> DataFrame:
-    """Saved boosted-tree predictions for every good landed scoring line."""
-    return _predict_with_row_model(spark, data_dir, domain, "gbt")
+def predict_gbt(spark: SparkSession, data_dir: str, models: str, domain: str = "relation") -> DataFrame:
+    """Every good landed scoring line's prediction by the boosted trees saved under ``models``."""
+    return _predict_one(spark, data_dir, models, domain, "gbt")
 
 
 def save_and_load_models(spark: SparkSession, data_dir: str, domain: str = "relation",

@@ -26,19 +26,29 @@ def model_path(base: str, domain: str) -> str:
     return f"{base.rstrip('/')}/{domain}/model"
 
 
+def report_path(base: str, domain: str) -> str:
+    return f"{base.rstrip('/')}/{domain}/report"
+
+
 def composite_path(base: str) -> str:
     return f"{base.rstrip('/')}/composite"
 
 
-def write_committed(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as Parquet so that ``target`` appears only when complete."""
+def write_committed(df: DataFrame, target: str, partition_by: tuple[str, ...] = (), replace: bool = False) -> None:
+    """Write ``df`` as Parquet so that ``target`` appears only when complete.
+
+    An existing folder is refused; with ``replace`` it is moved aside when the new one is ready.
+    """
     spark = df.sparkSession
-    storage.refuse_existing(spark, target)
+    if not replace:
+        storage.refuse_existing(spark, target)
     attempt = storage.attempt_path(target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
+    if replace:
+        storage.set_aside(spark, target)
     storage.commit(spark, attempt, target)
 
 

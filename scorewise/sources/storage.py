@@ -75,6 +75,12 @@ def attempt_path(target: str) -> str:
     return f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def set_aside(spark: SparkSession, target: str) -> None:
+    """Make way for a new ``target``: a folder that is there moves, whole, among the attempts."""
+    if exists(spark, target):
+        commit(spark, target, f"{attempt_path(target)}-replaced")
+
+
 def commit(spark: SparkSession, attempt: str, target: str) -> None:
     """Move a finished attempt folder to its target in one rename."""
     fs, src = _fs_path(spark, attempt)

@@ -10,22 +10,23 @@ so every input row lands exactly once, with nothing ever deleted. Batch numbers
 mean something only within one checkpoint, so each output table belongs to the
 stream and checkpoint that first wrote it; any other is refused at its start.
 
-Keyed state (current score per customer and domain, counts per landed
-file) lives in Spark's state store: the streaming aggregation emits the
-updated keys of each batch, and readers take each key's latest version.
+Current scores are kept in stored tables (``sources.current_table``): a batch
+rewrites only the buckets that it touches, and late or repeated rows change nothing.
+Counts per landed file live in Spark's state store: the streaming aggregation
+emits the updated files of each batch, and readers take each one's latest version.
 No watermark is set, because late rows must never be dropped.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorewise.operators import scores as sc
 from scorewise.operators.domains import DOMAINS
-from scorewise.sources import landing, score_store, storage
+from scorewise.sources import current_table, landing, score_store, storage
 
 LINE_SCHEMA = ("line_id bigint, source_file string, line_no bigint, "
                "landed_at timestamp, line string")
@@ -139,54 +140,45 @@ def read_file_report_stream(spark: SparkSession, out: str) -> DataFrame:
 
 # -- scores --------------------------------------------------------------------
 
+def _newest() -> Column:
+    """A score behind what makes it newer than another."""
+    return F.struct("scored_at", "run_id", "score")
+
+
 def merge_scores_stream(spark: SparkSession, scores_dir: str, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Upsert arriving score rows into the current score per (id, domain);
-    each batch appends the keys whose current row changed to ``out/current``."""
+    """Upsert arriving score rows into the table of current scores per (id, domain), ``out/current``."""
     rows = sc.known_domains(read_landing(spark, scores_dir, SCORE_SCHEMA, max_files_per_trigger))
-    best = rows.groupBy("id", "domain").agg(
-        F.max(F.struct("scored_at", "run_id", "score")).alias("c"))
-    flat = best.select("id", "domain", F.col("c.score").alias("score"),
-                       F.col("c.run_id").alias("run_id"), F.col("c.scored_at").alias("scored_at"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, "current", batch_id)
+        current_table.merge_current(batch.select("id", "domain", _newest().alias("newest")), f"{out}/current", ["id", "domain"])
 
-    return _start(flat, per_batch, checkpoint, "merge-scores", available_now, out,
-                  ("current",), "update")
+    return _start(rows, per_batch, checkpoint, "merge-scores", available_now, out, ("current",))
 
 
 def read_current_scores(spark: SparkSession, out: str) -> DataFrame:
     """The current score table kept by the merge stream."""
-    log = read_batches(spark, out, "current")
-    return sc.current_scores(log.drop("batch"))
+    return current_table.read_current(spark, f"{out}/current").select("id", "domain", "newest.score", "newest.run_id", "newest.scored_at")
 
 
 def combine_scores_stream(spark: SparkSession, scores_dir: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Maintain the five current domain scores per customer; each batch
-    appends the customers whose scores changed to ``out/composite``."""
+    """Maintain every customer's five current domain scores, side by side, in the table ``out/composite``."""
     rows = sc.known_domains(read_landing(spark, scores_dir, SCORE_SCHEMA, max_files_per_trigger))
-    rec = F.struct("scored_at", "run_id", "score")
-    wide = rows.groupBy("id").agg(*[F.max(F.when(F.col("domain") == d, rec)).alias(d)
-                                    for d in DOMAINS])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, "composite", batch_id)
+        wide = batch.select("id", *[F.when(F.col("domain") == d, _newest()).alias(d) for d in DOMAINS])
+        current_table.merge_current(wide, f"{out}/composite", ["id"])
 
-    return _start(wide, per_batch, checkpoint, "combine-scores", available_now, out,
-                  ("composite",), "update")
+    return _start(rows, per_batch, checkpoint, "combine-scores", available_now, out, ("composite",))
 
 
 def read_composite_stream(spark: SparkSession, out: str) -> DataFrame:
-    """Composite scores from the latest per-customer state of the combine stream."""
-    log = read_batches(spark, out, "composite")
-    merged = log.groupBy("id").agg(*[F.max(d).alias(d) for d in DOMAINS])
-    wide = merged.select("id", *[F.col(f"{d}.score").alias(DOMAINS[d].score_column)
-                                 for d in DOMAINS])
-    return sc.with_composite(wide)
+    """Composite scores from the table kept by the combine stream."""
+    wide = current_table.read_current(spark, f"{out}/composite")
+    return sc.with_composite(wide.select("id", *[F.col(f"{d}.score").alias(DOMAINS[d].score_column) for d in DOMAINS]))
 
 
 def scoring_stream(spark: SparkSession, landing_dir: str, model_base: str, out: str,

@@ -12,6 +12,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from helpers import data_dir
+from scorewise.operators.domains import DOMAINS
+from scorewise.plans import model_jobs as mj
+from scorewise.session import new_work_dir, read_table
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +41,11 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def medium() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def saved_models(spark, small) -> str:
+    """A folder with the five domains' models, fitted on the small training lines."""
+    base = new_work_dir(spark, "t-saved")
+    mj.train_domains(spark, read_table(spark, small, "training_csv_lines"), base, list(DOMAINS))
+    return base

@@ -79,28 +79,77 @@ def test_unknown_domain_is_an_error(spark, small):
     with pytest.raises(ValueError):
         mj.train_domain_models(spark, small, domain="travel")
     with pytest.raises(ValueError):
-        mj.predict_domain_scores(spark, small, domain="travel")
+        mj.predict_domain_scores(spark, small, "/nowhere", domain="travel")
 
 
-def test_one_pass_equals_predict_then_combine(spark, small):
-    base = mj.line_models(spark, small)
+def test_one_pass_equals_predict_then_combine(spark, small, saved_models):
     out = new_work_dir(spark, "t-predict")
     lines = read_table(spark, small, "scoring_csv_lines")
-    preds = mj.predict_domains(spark, lines, base, out, list(DOMAINS))
+    preds = mj.predict_domains(spark, lines, saved_models, out, list(DOMAINS))
     with pytest.raises(storage.FolderExistsError):
-        mj.predict_domains(spark, lines, base, out, list(DOMAINS))
-    one_pass = mj.score_all_domains_one_pass(spark, small)
+        mj.predict_domains(spark, lines, saved_models, out, list(DOMAINS))
+    one_pass = mj.score_all_domains_one_pass(spark, small, new_work_dir(spark, "t-pass"), models=saved_models)
     assert_same_rows(mj.combine_predictions(spark, out), one_pass)
     n_good = preds.select("line_id").distinct().count()
     assert preds.count() == 5 * n_good == 5 * one_pass.count()
-    for d in ("finance", "interaction", "relation"):
-        col = get_domain(d).score_column
-        lo, hi = one_pass.agg(F.min(col), F.max(col)).first()
-        assert 350 <= lo and hi <= 850
+    for d in DOMAINS:
+        column = get_domain(d).score_column
+        assert_same_rows(mj.score_lines(spark, small, saved_models, d), one_pass.select("line_id", "id", column))
+        if not get_domain(d).gbt_weight:
+            lo, hi = one_pass.agg(F.min(column), F.max(column)).first()
+            assert 350 <= lo and hi <= 850
 
 
-def test_feature_importances_sum_to_one(spark, small):
-    rep = mj.feature_importance_report(spark, small)
+def test_training_reports_every_domain(spark, small, saved_models):
+    report = mj.read_reports(spark, saved_models, list(DOMAINS)).collect()
+    assert {(row.domain, row.model) for row in report} == {(d, m) for d in DOMAINS for m in ("rf", "gbt")}
+    good = read_table(spark, small, "training_csv_lines").where(mj.landing.is_good_line("training")).count()
+    assert {row.n_train + row.n_holdout for row in report} == {good} and all(0 <= row.area_under_roc <= 1 for row in report)
+
+
+def test_a_stopped_training_is_taken_up_again(spark, small, saved_models, monkeypatch):
+    """Only the domain without a model is fitted; the others keep theirs."""
+    base, fitted = new_work_dir(spark, "t-resume"), []
+    lines = read_table(spark, small, "training_csv_lines")
+    fit_domain = md.fit_domain
+    monkeypatch.setattr(md, "fit_domain", lambda rows, d, *args, **options: fitted.append(d) or fit_domain(rows, d, *args, **options))
+    mj.train_domains(spark, lines, base, ["relation"])
+    report = mj.train_domains(spark, lines, base, ["relation", "interaction"], resume=True)
+    assert fitted == ["relation", "interaction"] and report.count() == 4
+
+
+def test_scoring_uses_the_given_models(spark, small, saved_models):
+    other = new_work_dir(spark, "t-other")
+    lines = read_table(spark, small, "training_csv_lines")
+    mj.train_domains(spark, lines, other, ["relation"], seed=7)
+    first, second = (mj.score_lines(spark, small, base, "relation").orderBy("line_id").collect() for base in (saved_models, other))
+    assert len(first) == len(second) and first != second
+    with pytest.raises(Exception, match="nothing-here"):
+        mj.predict_domain_scores(spark, small, new_work_dir(spark, "nothing-here"), "relation")
+
+
+def test_a_partly_written_score_folder_is_replaced(spark, small, saved_models):
+    out, lines = new_work_dir(spark, "t-partly"), read_table(spark, small, "scoring_csv_lines")
+    whole = mj.predict_domains(spark, lines, saved_models, out, ["finance"])
+    kept = set(whole.inputFiles())
+    partly = score_store.predict_path(out, "relation")
+    whole.limit(3).selectExpr("line_id", "id", "score AS score_relation").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partly)
+    assert not storage.is_complete(spark, partly)
+    resumed = mj.predict_domains(spark, lines, saved_models, out, ["finance", "relation"], resume=True)
+    assert_same_rows(resumed.where("domain = 'relation'").select("line_id", "id", F.col("score").alias("score_relation")),
+                     mj.score_lines(spark, small, saved_models, "relation"))
+    assert kept <= set(resumed.inputFiles()) and resumed.count() == 2 * whole.count()
+
+
+def test_scoring_lines_writes_nothing_and_does_not_shuffle(spark, small, saved_models):
+    scored = mj.score_lines(spark, small, saved_models, "relation")
+    assert all(path.startswith(f"file://{small}") for path in scored.inputFiles())
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feature_importances_sum_to_one(spark, saved_models):
+    rep = mj.feature_importance_report(spark, saved_models)
     sums = rep.groupBy("domain", "model").sum("importance").collect()
     assert len(sums) == 10 and all(abs(r[2] - 1.0) < 1e-6 for r in sums)
     n = {d: len(get_domain(d).features) for d in DOMAINS}
@@ -140,14 +189,18 @@ def test_strict_training_fails_on_damaged_lines(spark, small, tmp_path):
         mj.train_domains(spark, lines, str(tmp_path / "strict"), ["relation"], strict=True)
 
 
-def test_forest_job_fits_on_each_call(spark, small, fitted, monkeypatch):
-    fits = []
-    fit_domain = md.fit_domain
-    monkeypatch.setattr(md, "fit_domain", lambda *args, **options: fits.append(1) or fit_domain(*args, **options))
-    for _ in range(2):
-        rows = mj.train_rf(spark, small).collect()
-        assert len(rows) == fitted.n_holdout and all(0 <= row.prediction <= 1 for row in rows)
-    assert len(fits) == 2
+@pytest.mark.parametrize("which", ["rf", "gbt"])
+def test_single_models_are_saved_and_predict(spark, small, fitted, which):
+    base = new_work_dir(spark, "t-single")
+    train, predict = {"rf": (mj.train_rf, mj.predict_rf), "gbt": (mj.train_gbt, mj.predict_gbt)}[which]
+    rows = train(spark, small, base=base).collect()
+    expected = {(row.cust_id, row.label, row[which]) for row in fitted.holdout.collect()}
+    assert len(rows) == fitted.n_holdout and set(map(tuple, rows)) == expected
+    with pytest.raises(storage.FolderExistsError):
+        train(spark, small, base=base)
+    predictions = predict(spark, small, base).collect()
+    good = read_table(spark, small, "scoring_csv_lines").where(mj.landing.is_good_line("scoring") & ~mj.landing.is_header()).count()
+    assert len(predictions) == good and len({row.prediction for row in predictions}) > 1
 
 
 def test_loaded_models_score_like_fitted_ones(spark, small):

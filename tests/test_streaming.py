@@ -59,16 +59,20 @@ def test_score_streams_equal_batch(spark, small):
     assert_same_rows(jobs.read_current_scores(spark, out), sc.current_scores(raw))
     out = _land_and_run(spark, scores, "_stored", lambda s, o, c: jobs.combine_scores_stream(
         spark, s, o, c, max_files_per_trigger=1))
-    assert_same_rows(jobs.read_composite_stream(spark, out), sc.composite_scores(raw))
+    table = jobs.read_composite_stream(spark, out)
+    assert_same_rows(table, sc.composite_scores(raw))
+    # A read takes each bucket's newest version, however many batches there were.
+    assert len({path.split("bucket=")[1].split("/")[0] for path in table.inputFiles() if "bucket=" in path}) == sum(
+        "bucket=" in path for path in table.inputFiles())
 
 
-def test_scoring_stream_equals_one_pass(spark, small, lines):
+def test_scoring_stream_equals_one_pass(spark, small, lines, saved_models):
     from scorewise.plans import model_jobs as mj
-    base = mj.line_models(spark, small)
     out = _land_and_run(spark, lines, "line_id", lambda s, o, c: jobs.scoring_stream(
-        spark, s, base, o, c, max_files_per_trigger=1))
+        spark, s, saved_models, o, c, max_files_per_trigger=1))
     streamed = jobs.read_scoring_stream(spark, out)
-    assert_same_rows(streamed, mj.score_all_domains_one_pass(spark, small))
+    assert_same_rows(streamed, mj.score_all_domains_one_pass(
+        spark, small, new_work_dir(spark, "t-pass"), models=saved_models))
     bad = jobs.read_batches(spark, out, "quarantine").count()
     good = lj.quarantine_scoring_csv(spark, small).groupBy("status").count().collect()
     assert {r.status: r["count"] for r in good}.get("bad", 0) == bad
