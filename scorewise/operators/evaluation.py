@@ -133,6 +133,8 @@ def _areas(r: DataFrame, group) -> DataFrame:
     return r.groupBy(*group).agg(
         F.sum(roc_seg + closing).alias("area_under_roc"),
         F.sum(pr_seg).alias("area_under_pr"),
+        # The largest distance between the classes' shares at or above a threshold.
+        F.when((F.max("pos_total") > 0) & (F.max("neg_total") > 0), F.max(F.col("recall") - F.col("fpr"))).alias("ks"),
         n.alias("n"), F.max("pos_total").alias("n_positive"),
         (F.max("sq_err_total") / n).alias("mse"))
 
@@ -181,73 +183,68 @@ def swapped_report(pairs: DataFrame, group=GROUP) -> DataFrame:
                               list(group))
 
 
-def binned_area_under_roc(pairs: DataFrame, group=GROUP, max_bins: int = 1000) -> DataFrame:
+#: Parts of every join key where many predictions meet a group's cuts, so that few groups are spread.
+SALTS = 16
+#: Cuts compared at a time.
+BLOCK = 32
+
+
+def _with_bins(counts: DataFrame, cuts: DataFrame, group) -> DataFrame:
+    """Add ``bin`` to (group, threshold) rows: how many of the group's sorted ``_cuts`` lie below."""
+    threshold = F.col("threshold")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    # Every block's greatest cut tells which block to look through.
+    ends = F.filter("_cuts", lambda cut, place: (place + 1) % BLOCK == 0)
+    block = F.size(F.filter("_ends", lambda cut: cut < threshold)) * BLOCK
+    inside = F.size(F.filter(F.slice("_cuts", F.col("_block") + 1, BLOCK), lambda cut: cut < threshold))
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("threshold"), F.lit(SALTS)).cast("int"))
+    joined = salted.join(cuts.select(*group, "_cuts", ends.alias("_ends"), salts), [*group, "_salt"])
+    return joined.withColumn("_block", block).withColumn("bin", F.col("_block") + inside).drop("_cuts", "_ends", "_salt", "_block")
+
+
+def binned_area_under_roc(pairs: DataFrame, group=GROUP, max_bins: int = 1000, accuracy: int = 10000) -> DataFrame:
     """Area under ROC from at most ``max_bins`` groups of consecutive thresholds.
 
-    Cheaper than the exact curve: no sort of the distinct predictions. One
-    small aggregation finds each group's finite prediction range; every row
-    then falls into one of ``max_bins - 1`` equal-width bins (NaN, which
-    ranks above every number, gets a bin of its own), and one aggregation
-    counts positives and negatives per (group, bin). Each bin's lowest
-    threshold is an exact point of the ROC curve, so the estimate is the
-    trapezoid area through those points; the curve has at most
-    ``max_bins + 2`` points per group, so its window is tiny.
+    Cheaper than the exact curve, which sorts all distinct predictions. The bins are cut by
+    rank, at quantiles of the positive and of the negative predictions, so each holds a small
+    share of either class however the values are spread. The quantiles come from sketches
+    that tasks merge. The greatest prediction of either class is a cut too, so classes
+    that don't overlap are told apart exactly. Within a bin the curve is a straight line.
     """
-    p = F.col("prediction")
-    finite = F.when(~F.isnan(p) & ~F.abs(p).eqNullSafe(F.lit(float("inf"))), p)
-    ranges = pairs.groupBy(*group).agg(F.min(finite).alias("_lo"), F.max(finite).alias("_hi"))
-    n_num = max(1, max_bins - 1)
-    lo, hi = F.col("_lo"), F.col("_hi")
-    scaled = F.floor((p - lo) / (hi - lo) * F.lit(n_num)).cast("int")
-    bin_ = (F.when(F.isnan(p), F.lit(n_num))
-            .when(lo.isNull() | (p <= lo), F.lit(0))
-            .when(p >= hi, F.lit(n_num - 1))
-            .otherwise(F.least(scaled, F.lit(n_num - 1))))
-    pos = F.col("label") > 0.5
-    counts = (pairs.join(ranges, list(group)).withColumn("bin", bin_)
-              .groupBy(*group, "bin").agg(F.count_if(pos).alias("n_pos"),
-                                          F.count_if(~pos).alias("n_neg")))
-    down = Window.partitionBy(*group).orderBy(F.col("bin").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    cum = counts.select(*group, "bin",
-                        F.sum("n_pos").over(down).alias("tp"), F.sum("n_neg").over(down).alias("fp"),
-                        F.sum("n_pos").over(whole).alias("pos_all"),
-                        F.sum("n_neg").over(whole).alias("neg_all"))
-    pts = cum.select(*group, (F.lit(n_num + 1) - F.col("bin")).alias("k"),
-                     _rate(F.col("fp"), F.col("neg_all")).alias("fpr"),
-                     _rate(F.col("tp"), F.col("pos_all")).alias("tpr"))
-    groups = pts.select(*group).distinct()
-    curve = (groups.select(*group, F.lit(0).alias("k"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-             .unionByName(pts)
-             .unionByName(groups.select(*group, F.lit(n_num + 2).alias("k"),
-                                        F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"))))
-    w = Window.partitionBy(*group).orderBy("k")
-    seg = (F.col("fpr") - F.lag("fpr").over(w)) * (F.col("tpr") + F.lag("tpr").over(w)) / 2
-    return curve.withColumn("seg", seg).groupBy(*group).agg(
-        F.coalesce(F.sum("seg"), F.lit(0.0)).alias("area_under_roc"))
+    p, pos = F.col("prediction"), F.col("label") > 0.5
+    steps = max_bins // 2 - 2
+    shares = F.array(*[F.lit(i / steps) for i in range(1, steps)])
+    sides = [F.when(pos, p), F.when(~pos, p)]
+    parts = [F.coalesce(F.percentile_approx(side, shares, accuracy), F.array().cast("array<double>")) for side in sides]
+    cuts = pairs.groupBy(*group).agg(F.sort_array(F.array_distinct(F.array_compact(
+        F.concat(*parts, F.array(*map(F.max, sides)))))).alias("_cuts"))
+    bins = _with_bins(threshold_counts(pairs, group), cuts, group).groupBy(*group, "bin").agg(
+        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+    above = Window.partitionBy(*group).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.withColumn("tp", F.coalesce(F.sum("n_pos").over(above), F.lit(0)))
+    positives, negatives = F.sum("n_pos"), F.sum("n_neg")
+    area = F.sum(F.col("n_neg") * (F.col("tp") + F.col("n_pos") / 2)) / F.nullif(positives.cast("double") * negatives, F.lit(0.0))
+    return bins.groupBy(*group).agg(F.when(positives == 0, 0.0).when(negatives == 0, 1.0).otherwise(area).alias("area_under_roc"))
 
 
 def calibration(pairs: DataFrame, group=GROUP, n_bins: int = 10,
                 accuracy: int = 10000) -> DataFrame:
     """Mean prediction against the observed positive rate per prediction bin.
 
-    Bins are approximate quantiles of each group's predictions (cut points
-    from one sketch aggregation, joined back as a tiny table), so every bin
-    holds about ``1 / n_bins`` of the rows; ties stay in one bin. One more
-    aggregation per (group, bin) gives rows, mean prediction and positive rate.
+    Bins are approximate quantiles of each group's predictions, from one sketch aggregation,
+    so every bin holds about ``1 / n_bins`` of the rows; ties stay in one bin, and NaN has a
+    bin of its own. Rows are counted per distinct prediction before they meet the cuts.
     """
-    cuts = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)])
-    sketch = pairs.where(~F.isnan("prediction")).groupBy(*group).agg(
-        F.percentile_approx("prediction", cuts, accuracy).alias("_cuts"))
+    shares = F.array(*[F.lit(i / n_bins) for i in range(1, n_bins)])
     p = F.col("prediction")
-    bin_ = F.when(F.isnan(p), F.lit(n_bins)).otherwise(
-        F.size(F.filter("_cuts", lambda c: c < p)) + 1)
-    pos = (F.col("label") > 0.5).cast("double")
-    return (pairs.join(sketch, list(group), "left").withColumn("bin", bin_.cast("int"))
-            .groupBy(*group, "bin").agg(
-                F.count(F.lit(1)).alias("n"), F.min(p).alias("low"), F.max(p).alias("high"),
-                F.avg(p).alias("mean_prediction"), F.avg(pos).alias("positive_rate")))
+    cuts = pairs.groupBy(*group).agg(F.coalesce(F.percentile_approx(F.when(~F.isnan(p), p), shares, accuracy),
+                                                F.array().cast("array<double>")).alias("_cuts"))
+    binned = _with_bins(threshold_counts(pairs, group), cuts, group)
+    n, value = F.col("n_pos") + F.col("n_neg"), F.col("threshold")
+    bin_ = F.when(F.isnan(value), F.lit(n_bins)).otherwise(F.col("bin") + 1)
+    return (binned.withColumn("bin", bin_.cast("int")).groupBy(*group, "bin").agg(
+        F.sum(n).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"),
+        (F.sum(value * n) / F.sum(n)).alias("mean_prediction"), (F.sum("n_pos") / F.sum(n)).alias("positive_rate")))
 
 
 def scaled_scores(pairs: DataFrame) -> DataFrame:

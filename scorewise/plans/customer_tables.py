@@ -7,9 +7,11 @@ file per table, ``<folder>/<table>.parquet``) and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewise.operators import features as feat
-from scorewise.operators.domains import SCORE, TRAIN
+from scorewise.operators import shift
+from scorewise.operators.domains import DOMAINS, SCORE, TRAIN
 from scorewise.schema import CUSTOMER_TABLES
 from scorewise.session import read_table
 
@@ -85,6 +87,20 @@ def features_all_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.all_domain_feature_arrays(_scoring(spark, data_dir), SCORE, key="id")
 
 
+def feature_population_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of every model feature: customers to score against training customers.
+
+    Features are taken as the models get them, fills included. Above about 0.25 a model sees
+    customers unlike those it was trained on.
+    """
+    names = [(spec.name, place, feature) for spec in DOMAINS.values() for place, feature in enumerate(spec.features, 1)]
+    features = {mode: F.concat(*(spec.feature_array(mode) for spec in DOMAINS.values())) for mode in (TRAIN, SCORE)}
+    shifts = shift.population_shift(read_table(spark, data_dir, "training_rows"), features[TRAIN],
+                                    read_table(spark, data_dir, "scoring_rows"), features[SCORE], len(names))
+    return spark.createDataFrame([(*name, psi) for name, psi in zip(names, shifts, strict=True)],
+                                 "domain string, position int, feature string, psi double")
+
+
 def attribute_profile(spark: SparkSession, data_dir: str, table: str = "training_rows") -> DataFrame:
     """Missing, NaN, range and mean of every attribute of a customer table."""
     if table not in CUSTOMER_TABLES:

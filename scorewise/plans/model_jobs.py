@@ -84,7 +84,8 @@ def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
 
 # -- training ------------------------------------------------------------------
 
-def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str | None = None) -> DataFrame:
+def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str | None = None,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """The good lines as typed rows with a column per attribute, parsed where they are read.
 
     Bad lines are left out, and written to the folder ``aside`` with their reason if one is
@@ -92,9 +93,9 @@ def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str |
     """
     classified = landing.classify_lines(lines, layout)
     if strict:
-        typed = landing.typed_rows(landing.fail_on_bad_lines(classified), layout, only_ok=False)
+        typed = landing.typed_rows(landing.fail_on_bad_lines(classified), layout, only_ok=False, keep=keep)
     else:
-        typed = landing.typed_rows(classified, layout)
+        typed = landing.typed_rows(classified, layout, keep=keep)
         if aside:
             score_store.write_committed(classified.where("status = 'bad'").select(
                 "line_id", "source_file", "line_no", "line", "reason", "bad_field"), aside)
@@ -383,6 +384,50 @@ def cross_validate_domain(spark: SparkSession, data_dir: str, domain: str = "rel
                          "area_under_roc")
 
 
+def tune_domain_models(spark: SparkSession, data_dir: str, domain: str = "relation", base: str | None = None,
+                       k: int = 3, seed: int = 42, depths: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """Choose the tree depths of a domain's models by cross-validation, and save the best ones.
+
+    The good landed training lines are dealt into ``k`` folds by their text, so a line that was
+    delivered twice is never tested by models that have seen it. For every depth, models
+    fitted on the other folds predict each fold. Returns one row per model and depth with the
+    quality of all these predictions; ``best`` marks the least squared error (ties: the smaller
+    depth). Forest and boosted trees of their best depths are fitted on all good lines and
+    saved under ``base/DOMAIN/model``, where scoring finds them; an existing model is refused.
+    """
+    base = base or new_work_dir(spark, "tune")
+    target = score_store.model_path(base, get_domain(domain).name)
+    storage.refuse_existing(spark, target)
+    lines = read_table(spark, data_dir, "training_csv_lines").withColumn("line_key", F.md5(F.encode("line", "utf-8")))
+    rows = good_rows(lines, landing.TRAINING, aside=bad_lines_path(base, landing.TRAINING), keep=("line_key",))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(depth: dict[str, int], fold: int) -> md.FittedDomain:
+        settings = md.TreeSettings(rf=md.RF_PARAMS | {"maxDepth": depth["rf"]}, gbt=md.GBT_PARAMS | {"maxDepth": depth["gbt"]})
+        return md.fit_domain(rows, domain, "line_key", LABEL, seed=seed, settings=settings, fold=(fold, k))
+
+    try:
+        trials = [(depth, fold) for depth in depths for fold in range(k)]
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            fitted = list(pool.map(lambda trial: fit(dict.fromkeys(("rf", "gbt"), trial[0]), trial[1]), trials))
+        pairs = reduce(DataFrame.unionByName, [
+            f.holdout.select(F.lit(m).alias("model"), F.lit(depth).alias("max_depth"), "label", F.col(m).alias("prediction"))
+            for (depth, _), f in zip(trials, fitted, strict=True) for m in ("rf", "gbt")])
+        report = ev.holdout_report(pairs, ["model", "max_depth"]).collect()
+        best = {m: min((row["mse"], row["max_depth"]) for row in report if row["model"] == m)[1] for m in ("rf", "gbt")}
+        for f in fitted:
+            f.holdout.unpersist()
+        # No line is in fold k, so these are fitted on all of them.
+        final = fit(best, k)
+        final.holdout.unpersist()
+    finally:
+        rows.unpersist()
+    md.save_model(final.model, target)
+    return spark.createDataFrame(
+        [(row["model"], row["max_depth"], row["n"], row["mse"], row["area_under_roc"], best[row["model"]] == row["max_depth"]) for row in report],
+        "model string, max_depth int, n_eval bigint, mse double, area_under_roc double, best boolean")
+
+
 # Expected results in DuckDB SQL over the same tables (views named as the
 # tables), written independently of the Spark code above as a cross-check.
 

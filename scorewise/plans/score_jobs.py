@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewise.operators import evaluation as ev
 from scorewise.operators import models as md
 from scorewise.operators import scores as sc
-from scorewise.operators.domains import DOMAINS, SCORE
+from scorewise.operators.domains import DOMAINS, SCORE, SCORE_COLUMNS
+from scorewise.schema import LABEL
 from scorewise.session import new_work_dir, read_table
 from scorewise.sources import score_store, storage
 
@@ -155,6 +157,25 @@ def refuse_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "domain string, first_ok boolean, second_refused boolean, rows_kept bigint")
 
 
+def _is_number(name: str) -> Column:
+    return F.col(name).isNotNull() & ~F.isnan(name)
+
+
+def validate_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the composite score, and each domain score alone, ranks good customers above bad ones.
+
+    Takes the customers who have a composite score and a known label; of several labels the largest
+    counts. All six scores are measured in one pass: the area under ROC, and ``ks``, the largest
+    distance between the shares of good and of bad customers at or above a score.
+    """
+    composite = sc.composite_scores(_domain_scores(spark, data_dir))
+    labels = read_table(spark, data_dir, "training_rows").where(_is_number(LABEL)).groupBy("cust_id").agg(F.max(LABEL).alias("label"))
+    known = composite.where(_is_number("score_all")).join(labels, F.col("id") == F.col("cust_id"))
+    each = F.array(*(F.struct(F.lit(name).alias("score_name"), F.col(name).alias("prediction")) for name in (*SCORE_COLUMNS, "score_all")))
+    return ev.areas(known.select("label", F.inline(each)), ["score_name"]).select(
+        "score_name", "n", F.col("n_positive").alias("n_good"), "area_under_roc", "ks")
+
+
 # Expected results in DuckDB SQL over the same tables (views named as the
 # tables), written independently of the Spark code above as a cross-check.
 
@@ -229,3 +250,24 @@ WHERE c.score_all IS NOT NULL
 WRITE_DOMAIN_SCORES_SQL = _CURRENT_CTE + "SELECT id, domain, score FROM cur"
 
 READ_DOMAIN_SCORES_SQL = WRITE_DOMAIN_SCORES_SQL
+
+# The area is the share of (good, bad) pairs in which the good customer scores higher; ties count half.
+VALIDATE_COMPOSITE_SCORE_SQL = _CURRENT_CTE + """
+, labels AS (
+  SELECT cust_id, max(uid_flag) > 0.5 AS good FROM training_rows WHERE uid_flag IS NOT NULL AND NOT isnan(uid_flag) GROUP BY cust_id
+), known AS (
+  SELECT c.*, good FROM composite c JOIN labels ON id = cust_id WHERE score_all IS NOT NULL AND NOT isnan(score_all)
+), scores AS (
+  UNPIVOT known ON score_consuming, score_fanacial, score_interaction, score_people, score_relation, score_all
+  INTO NAME score_name VALUE score
+), steps AS (
+  SELECT score_name, score, count(*) FILTER (WHERE good) AS g, count(*) FILTER (WHERE NOT good) AS b FROM scores GROUP BY ALL
+), above AS (
+  SELECT *, sum(g) OVER w AS tp, sum(b) OVER w AS fp, sum(g) OVER (PARTITION BY score_name) AS p, sum(b) OVER (PARTITION BY score_name) AS n
+  FROM steps WINDOW w AS (PARTITION BY score_name ORDER BY score DESC)
+)
+SELECT score_name, CAST(any_value(p + n) AS BIGINT) AS n, CAST(any_value(p) AS BIGINT) AS n_good,
+       CASE WHEN any_value(p) = 0 THEN 0.0 WHEN any_value(n) = 0 THEN 1.0 ELSE sum(b * (tp - g / 2)) / any_value(p * n) END AS area_under_roc,
+       CASE WHEN any_value(p * n) > 0 THEN max(tp / nullif(p, 0) - fp / nullif(n, 0)) END AS ks
+FROM above GROUP BY score_name
+"""

@@ -129,3 +129,13 @@ def test_quality_trend_lines_up_runs(spark, small):
             assert r.prev_run_id < r.run_id
             prev = report[(r.prev_run_id, r.domain, r.model)]
             assert abs(r.area_under_roc_change - (r.area_under_roc - prev)) < 1e-12
+
+
+def test_binned_area_withstands_an_extreme_prediction(spark):
+    pairs = [(int(n % 3 == 0), ((n * 37) % 4000) / 4000 + (n % 3 == 0) * 0.3) for n in range(4000)] + [(0, 1000.0)]
+    table = _pairs(spark, pairs)
+    exact, binned = ev.areas(table).first().area_under_roc, ev.binned_area_under_roc(table).first().area_under_roc
+    assert binned == pytest.approx(exact, rel=0.01)
+    for good, expected in ((0.9, 1.0), (0.1, 0.0)):
+        apart = _pairs(spark, [(1, good + n / 1e5) for n in range(2000)] + [(0, 0.5 + n / 1e5) for n in range(3000)])
+        assert ev.binned_area_under_roc(apart).first().area_under_roc == expected
