@@ -4,30 +4,32 @@ Every text is cut where its own content says so, which makes equal passages
 into equal chunks. A chunk gets a short identifier, which is verified over the
 whole corpus: should two different chunks share one, both keep their full
 digest. A document is then its recipe, the ordered list of its chunks'
-identifiers, and documents are equal when their recipes are. The texts are read
-once and never shuffled; only recipes and digests move.
+identifiers, and documents are equal when their recipes are. The texts
+are never shuffled; only recipes and digests move.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorewise.llm.removal import numbered, without_rows
 from scorewise.session import cut_lineage
 
 #: A chunk ends after a word that ends in one of these letters, a full stop or
 #: comma, and white space, once it has the least length; else at the greatest.
 CHUNK_PATTERN = r"(?s).{512,8192}?(?:[aeinst][.,]\s)|.{1,8192}"
+#: Parts of every join key.
+SALTS = 16
 
 
-def _recipes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each document's id, text digest and chunk digests, written once."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def _recipes(documents: DataFrame) -> DataFrame:
+    """Each document's id, row number, text digest and chunk digests, written once."""
+    text = F.coalesce("text", F.lit(""))
     chunks = F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0))
     return cut_lineage(documents.select(
-        F.col(id_col).alias("id"), F.sha2(text, 256).alias("text_sha256"),
-        F.transform(chunks, lambda chunk: F.unhex(F.sha2(chunk, 256))).alias("digests"),
-        F.monotonically_increasing_id().alias("row")))
+        "id", "row", F.sha2(text, 256).alias("text_sha256"),
+        F.transform(chunks, lambda chunk: F.unhex(F.sha2(chunk, 256))).alias("digests")))
 
 
 def _identifier(digest):
@@ -46,6 +48,20 @@ def _shared_identifiers(recipes: DataFrame) -> list[bytes]:
     return [bytes(row["identifier"]) for row in found.collect()]
 
 
+def _grouped(documents: DataFrame) -> DataFrame:
+    """Rows of id, row and text with their group: ``keep`` (the id and row that stay) and ``group_size``."""
+    recipes = _recipes(documents)
+    shared = F.array(*[F.lit(one) for one in _shared_identifiers(recipes)]).cast("array<binary>")
+    recipes = recipes.withColumn("recipe", F.transform("digests", lambda digest: F.when(
+        F.array_contains(shared, _identifier(digest)), digest).otherwise(_identifier(digest))))
+    # A text can have very many copies: its group meets them in parts.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    groups = recipes.groupBy("recipe").agg(
+        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size")).withColumn("salt", salts)
+    return (recipes.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int"))
+            .join(groups, ["recipe", "salt"]).select("id", "row", "text_sha256", "keep", "group_size"))
+
+
 def duplicate_groups(documents: DataFrame, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Find the documents whose texts are the same, byte for byte.
@@ -56,28 +72,19 @@ def duplicate_groups(documents: DataFrame, id_col: str = "doc_id",
     rows that share text and id just one is kept; a null id is below every
     other. No rows give no rows, and other columns are not read.
     """
-    recipes = _recipes(documents, id_col, text_col)
-    shared = F.array(*[F.lit(one) for one in _shared_identifiers(recipes)]).cast("array<binary>")
-    recipes = recipes.withColumn("recipe", F.transform("digests", lambda digest: F.when(
-        F.array_contains(shared, _identifier(digest)), digest).otherwise(_identifier(digest))))
-    groups = recipes.groupBy("recipe").agg(
-        F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    return recipes.select("id", "row", "text_sha256", "recipe").join(groups, "recipe").select(
-        F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+    found = _grouped(documents.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+                                      F.col(text_col).alias("text")))
+    return found.select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
+                        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 
 
 def drop_duplicates(documents: DataFrame, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """The documents with one row of each group of equal texts, all columns kept.
 
-    The row that stays is that of ``duplicate_groups``.
+    The row that stays is that of ``duplicate_groups``. The others are found by number and
+    left out where the documents are read.
     """
-    kept = duplicate_groups(documents, id_col, text_col).filter("kept").select(
-        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256"))
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    joined = documents.withColumn("_digest", digest).join(
-        kept, F.col("_digest").eqNullSafe(F.col("_sha256")) & F.col(id_col).eqNullSafe(F.col("_id")))
-    # Rows that share both id and text: the first one stays.
-    repeated = F.row_number().over(Window.partitionBy("_id", "_sha256").orderBy(F.lit(1)))
-    return joined.withColumn("_place", repeated).filter("_place = 1").select(*documents.columns)
+    rows, document = numbered(documents), F.col("document")
+    found = _grouped(rows.select(document[id_col].alias("id"), "row", document[text_col].alias("text")))
+    return without_rows(rows, found.filter(F.col("row") != F.col("keep.row")))

@@ -54,6 +54,7 @@ def train_text_model(labelled: DataFrame, text_col: str = "text", language_col:
 
     Of a language with more than ``rows`` texts, a random share of about so many is
     used, by a hash of the text, and at least one. Null languages and texts are left out.
+    Without any text to learn from there is one language, ``und`` (undetermined).
     """
     sound = labelled.filter(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
@@ -80,6 +81,8 @@ def train_text_model(labelled: DataFrame, text_col: str = "text", language_col:
 
     counts = (drawn.mapInArrow(count, "lang string, value long, n long")
               .groupBy("lang", "value").agg(F.sum("n").alias("n")).toPandas())
+    if counts.empty:
+        return TextModel(["und"], np.full((1, 1 << FEATURE_BITS), -np.log(1 << FEATURE_BITS)))
     languages = sorted(counts["lang"].unique())
     table = np.full((len(languages), 1 << FEATURE_BITS), 0.5)
     table[np.searchsorted(languages, counts["lang"]), counts["value"].astype(int)] += counts["n"]

@@ -26,12 +26,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.components import connected_components
+from scorewise.llm.removal import numbered, with_marks, without_rows, written
 from scorewise.llm.words import mix, sequences, shingle_sets, text_runs, word_hashes
-from scorewise.session import new_work_dir
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -42,8 +42,6 @@ POSTING_COST = 8
 SLOTS = 1 << 20
 SLOT_BLOCKS = 64
 ADDING_STEPS = 256
-#: Bits that mark the documents to be verified; they bound what each executor gets of them (4 MB).
-MARKS = 1 << 25
 #: Near copies that are compared with their common partner in one run.
 COMPARED = 256
 #: Rounds that link each class to other components, and the partners it is compared with in each.
@@ -124,11 +122,6 @@ def _commonness(documents: DataFrame, text_col: str, words: int) -> np.ndarray:
     return np.clip(np.log2((total + 1) / (total.mean() + 1)) + 1, 0, 31).astype(np.uint8)
 
 
-def _written(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
-    table.write.parquet(path := new_work_dir(spark, purpose))
-    return spark.read.parquet(path)
-
-
 def _digest(shingles: np.ndarray) -> int | None:
     """A number for a set that isn't empty: equal sets have equal ones."""
     total = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))
@@ -162,7 +155,7 @@ def _describe(documents: DataFrame, id_col: str, text_col: str, words: int, shar
                  pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("smaller", pa.bool_())]))),
                  pa.array(rarest, pa.binary())], ["id", "size", "digest", "subsets", "rarest"])
 
-    return _written(documents.sparkSession, documents.select(id_col, text_col).mapInArrow(
+    return written(documents.select(id_col, text_col).mapInArrow(
         describe, f"id {kind}, size long, digest long, subsets array<struct<key: long, smaller: boolean>>, rarest binary"), "sets")
 
 
@@ -278,34 +271,17 @@ def _counted(a: np.ndarray, b: np.ndarray, least: np.ndarray, n: np.ndarray) ->
     return a[firsts], b[firsts], least[firsts], np.add.reduceat(n, firsts) if len(firsts) else n
 
 
-def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among the given ones, and a few others.
-
-    A bitmap of fixed size stands for the ids, so that the texts of the other documents
-    needn't be shuffled to find out that nobody asked for them.
-    """
-    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
-    bitmaps = ids.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
-    place = F.bitmap_bit_position("mark")
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), place % 8)), F.lit(2)) == 1
-    return (documents.withColumn("mark", mark).withColumn("block", F.bitmap_bucket_number("mark"))
-            .join(F.broadcast(bitmaps), "block").filter(is_set).select(*documents.columns))
-
-
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough.
 
     ``texts`` has id and text. The text of b comes once for COMPARED partners, and before them.
     """
-    spark = pairs.sparkSession
     runs = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED).alias("runs"))
     members = pairs.join(runs, "b").select(
         F.col("a").alias("digest"), "b", F.pmod(F.xxhash64("a"), "runs").alias("run"), F.lit(1).alias("place"))
     members = members.union(runs.select(
         F.col("b").alias("digest"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)), F.lit(0)))
-    members = _written(spark, members.join(classes.select("digest", "id"), "digest"), "members")
+    members = written(members.join(classes.select("digest", "id"), "digest"), "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, theirs = None, None
@@ -324,7 +300,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
             a, b = zip(*links, strict=True) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (_marked(texts, members).join(members, "id").select("digest", "b", "run", "place", "text")
+    return (with_marks(texts, members, "id").filter("_marked").join(members, "id").select("digest", "b", "run", "place", "text")
             .repartition("b", "run").sortWithinPartitions("b", "run", "place").mapInArrow(compare, "a long, b long"))
 
 
@@ -344,27 +320,26 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     empty text has none and is linked with nothing. No rows give no rows. Ids must
     be unique and not null. Other columns are not read.
     """
-    spark = documents.sparkSession
     described = _describe(documents, id_col, text_col, words, share)
     classes = described.filter("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
-    one_each = _written(spark, described.join(classes, ["digest", "id"]), "classes")
+    one_each = written(described.join(classes, ["digest", "id"]), "classes")
     large = one_each.filter("rarest is not null")
     postings = large.agg(F.sum(F.octet_length("rarest") / 8)).first()[0] or 0
     buckets = max(LEAST_BUCKETS, int(postings // POSTINGS_PER_BUCKET))
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    links = _written(spark, _small_links(one_each), "links")
+    links = written(_small_links(one_each), "links")
     labels = connected_components(links)
     for turn in range(ROUNDS):
         met = _meeting_pairs(_labelled(large, labels), share, buckets, turn).filter("n >= least / 2")
         most = Window.partitionBy("a").orderBy(F.desc("n"), "b")
-        few = _written(spark, met.withColumn("rank", F.row_number().over(most)).filter(
+        few = written(met.withColumn("rank", F.row_number().over(most)).filter(
             F.col("rank") <= PARTNERS).select("a", "b"), "pairs")
-        links = _written(spark, links.union(_verified(few, one_each, texts, words, share)), "links")
+        links = written(links.union(_verified(few, one_each, texts, words, share)), "links")
         labels = connected_components(links)
 
     # Then all pairs that these links leave apart.
-    rest = _written(spark, _meeting_pairs(_labelled(large, labels), share, buckets).filter("n >= least"), "pairs")
+    rest = written(_meeting_pairs(_labelled(large, labels), share, buckets).filter("n >= least"), "pairs")
     labels = connected_components(links.union(_verified(rest, one_each, texts, words, share)))
 
     grouped = _labelled(one_each.select("digest", "id"), labels)
@@ -381,12 +356,12 @@ def keep_one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str
     The first is the one with the smallest id, null last. Every row is a document of its
     own, also if its id is null or comes again.
     """
-    # Written once, so that a row has the same number whenever it is read.
-    rows = _written(documents.sparkSession, documents.select(
-        F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "rows")
-    document = F.col("document")
+    rows, document = numbered(documents), F.col("document")
     linked = link_documents(rows.select("row", document[text_col].alias("text")), "row", "text", **options)
+    linked = written(linked.select("row", "component_id"), "linked")
     first = F.min(F.struct(F.col("id").isNull().alias("without"), "id", "row"))
-    kept = (rows.select("row", document[id_col].alias("id")).join(linked.select("row", "component_id"), "row")
-            .groupBy("component_id").agg(first.alias("first")).select("first.row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    # A row alone in its component stays: only the others are compared by id.
+    several = linked.groupBy("component_id").agg(F.count("*").alias("n")).filter("n > 1").select("component_id")
+    several = written(linked.join(several, "component_id").join(rows.select("row", document[id_col].alias("id")), "row"), "groups")
+    kept = several.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return without_rows(rows, several.join(kept, "row", "left_anti"))

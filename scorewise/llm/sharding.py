@@ -98,9 +98,13 @@ def write_shards(documents: DataFrame, path: str, shards: int = SHARDS, id_col:
                  text_col: str = "text") -> None:
     """Write the documents below ``path``, one folder per shard, each row with its slot.
 
-    ``path`` must be new. Every row is written once, also if its id is null or comes again.
+    ``path`` must be new. Every row is written once, also if its id is null or comes again. A
+    document's own column ``shard`` or ``slot`` is written as ``document_shard`` or ``document_slot``.
     """
+    taken = {name: f"document_{name}" for name in documents.columns if name.lower() in ("shard", "slot")}
+    documents = documents.withColumnsRenamed(taken)
     # Checkpointed, so that a row has the same number, and rows alike the same slots, whenever they are read.
-    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()))
-    places = cut_lineage(shard_documents(rows, shards, id_col, text_col, ["_row"]).select("_row", "shard", "slot"))
-    rows.join(places, "_row").drop("_row").write.partitionBy("shard").parquet(path)
+    rows = cut_lineage(documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    texts = rows.select("row", F.col("document")[id_col].alias("id"), F.col("document")[text_col].alias("text"))
+    places = cut_lineage(shard_documents(texts, shards, "id", "text", ["row"]).select("row", "shard", "slot"))
+    rows.join(places, "row").select("document.*", "shard", "slot").write.partitionBy("shard").parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from scorewise.llm import exact_dedup, ngram_join, packing, pii, queries, sharding, token_files, tokens, words
+from scorewise.llm import exact_dedup, ngram_join, packing, pii, queries, removal, sharding, token_files, tokens, words
 from scorewise.session import new_work_dir
 
 
@@ -316,3 +316,38 @@ def test_odd_and_empty_tables(odd_documents, no_documents):
 
 def test_tokenizer_dir_is_set():
     assert os.path.exists(tokens.tokenizer_path())
+
+
+# Column names that the stages use themselves, in documents made up for the test.
+CLASHING = ["_digest", "_id", "_toxicity", "_row", "row", "document", "shard", "slot", "size", "copies", "score", "id", "_marked", "word", "n"]
+
+
+@pytest.mark.parametrize("stage", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_stages_keep_every_column_of_every_row(spark, tmp_path, odd_documents, no_documents, stage):
+    work = dict(corpus_pipeline.STAGES)[stage]
+    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 0), (9, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    documents = odd_documents.withColumns({name: F.concat(F.lit(name), F.length("text")) for name in CLASHING if name not in ("size", "copies")})
+    found = work(spark, documents, str(tmp_path))
+    assert found.columns == documents.columns
+    rows = found.collect()
+    assert rows and set(rows) <= set(documents.collect())
+    assert work(spark, no_documents, str(tmp_path)).columns == no_documents.columns
+    assert work(spark, no_documents, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, ngram_join.keep_one_of_each])
+def test_dropping_copies_does_not_shuffle_texts(spark, medium, drop):
+    kept = drop(spark.read.parquet(f"{medium}/documents.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # What is dealt out by hash are the marks of the dropped rows alone.
+    dealt = re.findall(r"hashpartitioning\((\w+)", plan)
+    assert dealt and set(dealt) == {"_groupingexpression"}
+
+
+def test_rows_are_left_out_exactly_with_few_marks(spark, monkeypatch):
+    monkeypatch.setattr(removal, "MARKS", 8)
+    monkeypatch.setattr(removal.F, "broadcast", lambda table: table)
+    rows = removal.numbered(spark.range(1000).withColumn("row", F.col("id") * 2))
+    dropped = rows.filter(F.col("document.id") % 10 == 3)
+    assert sorted(row.id for row in removal.without_rows(rows, dropped).collect()) == [n for n in range(1000) if n % 10 != 3]
