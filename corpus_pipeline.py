@@ -15,8 +15,9 @@ from scorewise.session import new_work_dir, read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
-    scored = toxicity.with_toxicity(docs, queries.toxicity_model(spark, sf_dir), score="_toxicity")
-    return scored.filter(~toxicity.is_toxic(F.col("_toxicity"))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
+    scored = toxicity.with_toxicity(rows, queries.toxicity_model(spark, sf_dir))
+    return scored.filter(~toxicity.is_toxic(F.col("score"))).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
