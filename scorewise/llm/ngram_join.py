@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from scorewise.llm.components import connected_components
 from scorewise.llm.removal import numbered, with_marks, without_rows, written
 from scorewise.llm.words import mix, sequences, shingle_sets, text_runs, word_hashes
+from scorewise.llm.workers import lean, lean_group
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -111,7 +112,7 @@ def _commonness(documents: DataFrame, text_col: str, words: int) -> np.ndarray:
         total = sum(np.frombuffer(counts.as_py(), dtype=np.int64) for counts in table["counts"])
         return pa.table({"block": table["block"][:1], "counts": [total.tobytes()]})
 
-    counts = documents.select(text_col).mapInArrow(count, "block long, counts binary")
+    counts = documents.select(text_col).mapInArrow(lean(count), "block long, counts binary")
     # In two steps, so that no task adds up all tasks' counters.
     kind, step = "block long, counts binary", F.pmod(F.spark_partition_id(), F.lit(ADDING_STEPS))
     counts = counts.groupBy("block", step.alias("step")).applyInArrow(add, kind).groupBy("block").applyInArrow(add, kind)
@@ -156,7 +157,7 @@ def _describe(documents: DataFrame, id_col: str, text_col: str, words: int, shar
                  pa.array(rarest, pa.binary())], ["id", "size", "digest", "subsets", "rarest"])
 
     return written(documents.select(id_col, text_col).mapInArrow(
-        describe, f"id {kind}, size long, digest long, subsets array<struct<key: long, smaller: boolean>>, rarest binary"), "sets")
+        lean(describe), f"id {kind}, size long, digest long, subsets array<struct<key: long, smaller: boolean>>, rarest binary"), "sets")
 
 
 def _meetings(size):
@@ -252,8 +253,8 @@ def _meeting_pairs(postings: DataFrame, share: int, buckets: int, turn: int | No
         return pa.table(dict(zip(("a", "b", "least", "n"), map(pa.array, pairs), strict=True)))
 
     dealt = postings.select("rarest", *columns).mapInArrow(
-        deal, ", ".join(["bucket long", *(f"{name} binary" for name in ("shingle", "lacks", "many", *columns))]))
-    return (dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, least long, n long")
+        lean(deal), ", ".join(["bucket long", *(f"{name} binary" for name in ("shingle", "lacks", "many", *columns))]))
+    return (dealt.groupBy("bucket").applyInArrow(lean_group(meet), "a long, b long, least long, n long")
             .groupBy("a", "b", "least").agg(F.sum("n").alias("n")))
 
 
@@ -301,7 +302,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return (with_marks(texts, members, "id").filter("_marked").join(members, "id").select("digest", "b", "run", "place", "text")
-            .repartition("b", "run").sortWithinPartitions("b", "run", "place").mapInArrow(compare, "a long, b long"))
+            .repartition("b", "run").sortWithinPartitions("b", "run", "place").mapInArrow(lean(compare), "a long, b long"))
 
 
 def _labelled(classes: DataFrame, labels: DataFrame) -> DataFrame:

@@ -26,11 +26,14 @@ from pyspark.sql import types as T
 
 from scorewise.llm.numbering import number_rows
 from scorewise.llm.tokens import END_ID, encoder, tokenizer_path
+from scorewise.llm.workers import lean
 from scorewise.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
 #: Numbers of groups to try; the plan with the fewest sequences is used.
 GROUP_COUNTS = (16, 48, 128)
+#: Documents whose ids are held at a time.
+ROWS = 1000
 #: Pieces up to this share of a sequence are short ones.
 SHORT_SHARE = 1 / 8
 
@@ -173,7 +176,7 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(path)
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             rows, columns = [], ([], [], [], [], [])
             for row, text in enumerate(batch.column(1)):
                 ids = tokens.encode(text.as_py()) + end
@@ -191,7 +194,7 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
                 [batch.column(0).take(pa.array(rows, pa.int64())), *made[:5 if keep_ids else 4]],
                 schema.fieldNames())
 
-    return documents.select(id_col, text_col).mapInArrow(cut, schema)
+    return documents.select(id_col, text_col).mapInArrow(lean(cut), schema)
 
 
 def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -227,4 +230,4 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], schema.fieldNames())
 
     numbered = number_rows(pieces, ["length"], [id_col, "piece", "ids_crc32"], "_number")
-    return numbered.select(*pieces.columns, F.col("_number")).mapInArrow(place, schema)
+    return numbered.select(*pieces.columns, F.col("_number")).mapInArrow(lean(place), schema)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewise.llm.words import mix, text_runs, word_hashes
+from scorewise.llm.workers import lean, lean_group, return_memory
 
 FEATURE_BITS = 20
 #: About so many labelled texts train the model; a bound on what its one task reads.
@@ -116,9 +117,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
         return pa.table({"features": pa.array([model.features], pa.list_(pa.int64())),
                          "weights": pa.array([model.weights], pa.list_(pa.float64())), "constant": [model.constant]})
 
-    drawn = drawn.mapInArrow(describe, "features binary, label int")
+    drawn = drawn.mapInArrow(lean(describe), "features binary, label int")
     found = (drawn.groupBy(F.lit(0).alias("one")).applyInArrow(
-        fit, "features array<long>, weights array<double>, constant double").collect())
+        lean_group(fit), "features array<long>, weights array<double>, constant double").collect())
     if not found:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), 0.0)
     return ToxicityModel(np.array(found[0]["features"], dtype=np.int64),
@@ -148,7 +149,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "t
 
     @F.arrow_udf(T.DoubleType())
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts(model, texts))
+        scores = pa.array(score_texts(model, texts))
+        return_memory()
+        return scores
 
     return rest.withColumn(score, scored(F.col(text_col)))
 
