@@ -176,15 +176,20 @@ def save_model(model: PipelineModel, target: str) -> None:
     storage.commit(spark, attempt, target)
 
 
-_LOADED: dict[str, PipelineModel] = {}
+_LOADED: dict[str, tuple[str, PipelineModel]] = {}
+
+
+def model_version(path: str) -> str:
+    """What tells a saved pipeline from any other: its description with the id and time of the fit."""
+    return _active_session().read.text(f"{path}/metadata").first()[0]
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline. Saved model folders never change once
-    committed, so a pipeline loaded once is reused for the same path."""
-    if path not in _LOADED:
-        _LOADED[path] = PipelineModel.load(path)
-    return _LOADED[path]
+    """Load a saved pipeline, or reuse it as long as the folder holds the same one."""
+    version = model_version(path)
+    if path not in _LOADED or _LOADED[path][0] != version:
+        _LOADED[path] = version, PipelineModel.load(path)
+    return _LOADED[path][1]
 
 
 def _active_session():

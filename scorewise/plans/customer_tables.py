@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewise.functions.arith import is_missing
+from scorewise.operators import evaluation as ev
 from scorewise.operators import features as feat
 from scorewise.operators import shift
 from scorewise.operators.domains import DOMAINS, SCORE, TRAIN
-from scorewise.schema import CUSTOMER_TABLES
+from scorewise.schema import CUSTOMER_TABLES, LABEL, TRAINING_ATTRIBUTES
 from scorewise.session import read_table
 
 
@@ -101,6 +103,28 @@ def feature_population_shift(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "domain string, position int, feature string, psi double")
 
 
+def attribute_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each attribute alone tells good customers from bad ones, and how many domains read it.
+
+    The area under ROC is 0.5 without any signal; an attribute that is lower for good customers has
+    an area below that. An attribute that no domain reads and whose area is far from 0.5 is worth adding.
+    ``missing_good`` and ``missing_bad`` are the classes' shares of missing values, which can tell
+    them apart too. All attributes are measured together, on counts per value.
+    """
+    rows = _training(spark, data_dir).where(~is_missing(LABEL))
+    values = F.array(*(F.when(~F.isnan(name), F.col(name)) for name in TRAINING_ATTRIBUTES))
+    each = rows.select(F.col(LABEL).alias("label"), F.posexplode(values).alias("place", "prediction")).where("prediction is not null")
+    areas = ev.areas(each, ["place"])
+    good, bad = rows.agg(F.count_if(F.col(LABEL) > 0.5), F.count_if(F.col(LABEL) <= 0.5)).first()
+    names = spark.createDataFrame([(place, name, sum(name in spec.raw_attributes() for spec in DOMAINS.values()))
+                                   for place, name in enumerate(TRAINING_ATTRIBUTES)], "place int, attribute string, n_domains int")
+    n, n_good = F.coalesce("n", F.lit(0)), F.coalesce("n_positive", F.lit(0))
+    return names.join(areas, "place", "left").select(
+        "attribute", "n_domains", n.alias("n_values"),
+        F.when((n_good > 0) & (n_good < n), F.col("area_under_roc")).alias("area_under_roc"),
+        (1 - F.try_divide(n_good, F.lit(good))).alias("missing_good"), (1 - F.try_divide(n - n_good, F.lit(bad))).alias("missing_bad"))
+
+
 def attribute_profile(spark: SparkSession, data_dir: str, table: str = "training_rows") -> DataFrame:
     """Missing, NaN, range and mean of every attribute of a customer table."""
     if table not in CUSTOMER_TABLES:
@@ -296,6 +320,29 @@ SELECT cust_id, list_value(*COLUMNS(* EXCLUDE (cust_id, uid_flag))) AS attrs, ui
 FROM training_rows
 """
 
+# The area is the share of (good, bad) pairs in which the good customer has the larger value; ties count half.
+ATTRIBUTE_SIGNAL_SQL = f"""
+WITH known AS (
+  SELECT uid_flag > 0.5 AS good, COLUMNS(* EXCLUDE (cust_id, uid_flag)) FROM training_rows WHERE uid_flag IS NOT NULL AND NOT isnan(uid_flag)
+), long AS (
+  FROM known UNPIVOT INCLUDE NULLS (x FOR attribute IN (COLUMNS(* EXCLUDE (good))))
+), steps AS (
+  SELECT attribute, CASE WHEN NOT isnan(x) THEN x END AS x, count(*) FILTER (WHERE good) AS g, count(*) FILTER (WHERE NOT good) AS b FROM long GROUP BY ALL
+), above AS (
+  SELECT *, sum(g) OVER (PARTITION BY attribute, x IS NULL ORDER BY x DESC) AS tp FROM steps
+), found AS (
+  SELECT attribute, coalesce(sum(g) FILTER (WHERE x IS NOT NULL), 0) AS p, coalesce(sum(b) FILTER (WHERE x IS NOT NULL), 0) AS n,
+         sum(b * (tp - g / 2)) FILTER (WHERE x IS NOT NULL) AS pairs, sum(g) AS all_good, sum(b) AS all_bad
+  FROM above GROUP BY attribute
+), used(domain, attribute) AS (
+  VALUES {", ".join(f"('{d}', '{a}')" for d, spec in DOMAINS.items() for a in spec.raw_attributes())}
+)
+SELECT attribute, CAST((SELECT count(*) FROM used WHERE used.attribute = found.attribute) AS INTEGER) AS n_domains,
+       CAST(p + n AS BIGINT) AS n_values, pairs / nullif(p * n, 0) AS area_under_roc,
+       1 - p / nullif(all_good, 0) AS missing_good, 1 - n / nullif(all_bad, 0) AS missing_bad
+FROM found
+"""
+
 ATTRIBUTE_PROFILE_SQL = """
 WITH names AS (
   SELECT list(column_name ORDER BY column_index) AS n, list(column_index ORDER BY column_index) AS p

@@ -8,6 +8,7 @@ job does and either set bad lines aside or, when ``strict``, fail.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -82,8 +83,20 @@ def load_models(base: str, domains=tuple(DOMAINS)) -> dict[str, PipelineModel]:
     return dict(zip(domains, loaded))
 
 
+def models_version(base: str, domains=tuple(DOMAINS)) -> str:
+    """A name for the present state of the domains' saved models; it changes whenever one is replaced."""
+    versions = "\n".join(md.model_version(score_store.model_path(base, d)) for d in domains)
+    return hashlib.sha256(versions.encode()).hexdigest()[:16]
+
+
 # -- training ------------------------------------------------------------------
 
+def set_bad_lines_aside(lines: DataFrame, layout: str, folder: str) -> None:
+    """Write the bad lines to a new folder, with the reason."""
+    score_store.write_committed(landing.classify_lines(lines, layout).where("status = 'bad'").select(
+        "line_id", "source_file", "line_no", "line", "reason", "bad_field"), folder)
+
+
 def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str | None = None,
               keep: tuple[str, ...] = ()) -> DataFrame:
     """The good lines as typed rows with a column per attribute, parsed where they are read.
@@ -97,8 +110,7 @@ def good_rows(lines: DataFrame, layout: str, strict: bool = False, aside: str |
     else:
         typed = landing.typed_rows(classified, layout, keep=keep)
         if aside:
-            score_store.write_committed(classified.where("status = 'bad'").select(
-                "line_id", "source_file", "line_no", "line", "reason", "bad_field"), aside)
+            set_bad_lines_aside(lines, layout, aside)
     return landing.with_named_attributes(typed, layout)
 
 

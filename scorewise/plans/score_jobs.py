@@ -161,16 +161,20 @@ def _is_number(name: str) -> Column:
     return F.col(name).isNotNull() & ~F.isnan(name)
 
 
+def labelled_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with a composite score and a known ``label``; of several labels the largest counts."""
+    composite = sc.composite_scores(_domain_scores(spark, data_dir))
+    labels = read_table(spark, data_dir, "training_rows").where(_is_number(LABEL)).groupBy("cust_id").agg(F.max(LABEL).alias("label"))
+    return composite.where(_is_number("score_all")).join(labels, F.col("id") == F.col("cust_id"))
+
+
 def validate_composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the composite score, and each domain score alone, ranks good customers above bad ones.
 
-    Takes the customers who have a composite score and a known label; of several labels the largest
-    counts. All six scores are measured in one pass: the area under ROC, and ``ks``, the largest
+    All six scores are measured in one pass: the area under ROC, and ``ks``, the largest
     distance between the shares of good and of bad customers at or above a score.
     """
-    composite = sc.composite_scores(_domain_scores(spark, data_dir))
-    labels = read_table(spark, data_dir, "training_rows").where(_is_number(LABEL)).groupBy("cust_id").agg(F.max(LABEL).alias("label"))
-    known = composite.where(_is_number("score_all")).join(labels, F.col("id") == F.col("cust_id"))
+    known = labelled_composites(spark, data_dir)
     each = F.array(*(F.struct(F.lit(name).alias("score_name"), F.col(name).alias("prediction")) for name in (*SCORE_COLUMNS, "score_all")))
     return ev.areas(known.select("label", F.inline(each)), ["score_name"]).select(
         "score_name", "n", F.col("n_positive").alias("n_good"), "area_under_roc", "ks")
