@@ -23,14 +23,25 @@ from scorewise.llm.workers import lean, lean_group, return_memory
 FEATURE_BITS = 20
 #: About so many labelled texts train the model; a bound on what its one task reads.
 TRAINING_ROWS = 16_000
-EPOCHS = 8
-#: The learning rate's scale and offset, and the weight of the L1 term.
-ALPHA, BETA, L1 = 2.0, 1.0, 3.0
-#: A feature of fewer training texts can't tell more than which texts they are.
-LEAST_TEXTS = 5
 THRESHOLD = 0.7
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How the weights are learned.
+
+    ``alpha`` and ``beta`` are the learning rate's scale and offset, ``l1`` is the weight of the L1
+    term and ``epochs`` the number of passes. A feature of fewer than ``least_texts`` training
+    texts is left out: it can't tell more than which texts they are.
+    """
+
+    alpha: float = 8.0
+    beta: float = 1.0
+    l1: float = 5.0
+    epochs: int = 8
+    least_texts: int = 2
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The weights that aren't zero, by feature, and the constant."""
@@ -54,34 +65,45 @@ def text_features(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.n
         yield first, np.concatenate(rows), np.concatenate(features) >> np.uint64(64 - FEATURE_BITS)
 
 
+def distinct_features(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Each text's features, every one once."""
+    found = [np.zeros(0, dtype=np.int32)] * len(texts)
+    for first, owner, features in text_features(texts):
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(1, owner.max(initial=0) + 1))
+        for at, part in enumerate(np.split(features[order].astype(np.int32), cuts), first):
+            found[at] = np.unique(part)
+    return found
+
+
 def _sigmoid(total):
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
-def fit_weights(documents: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
+def fit_weights(documents: list[np.ndarray], labels: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
     """FTRL-proximal over documents given as arrays of distinct features."""
     size = 1 << FEATURE_BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
 
     def weights(at):
         held = z[at]
-        shrunk = np.sign(held) * np.maximum(np.abs(held) - L1, 0)
-        return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA)
+        shrunk = np.sign(held) * np.maximum(np.abs(held) - settings.l1, 0)
+        return -shrunk / ((settings.beta + np.sqrt(n[at])) / settings.alpha)
 
     random = np.random.default_rng(5)
     texts = np.zeros(size, dtype=np.int32)
     for features in documents:
         texts[features] += 1
     # The last feature is the constant.
-    documents = [np.append(features[texts[features] >= LEAST_TEXTS], np.int32(size)) for features in documents]
-    for _ in range(EPOCHS):
+    documents = [np.append(features[texts[features] >= settings.least_texts], np.int32(size)) for features in documents]
+    for _ in range(settings.epochs):
         for row in random.permutation(len(documents)):
             at = documents[row]
             w = weights(at)
             slope = _sigmoid(w.sum()) - labels[row]
-            z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA * w
+            z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / settings.alpha * w
             n[at] += slope * slope
-    features = np.flatnonzero(np.abs(z[:size]) > L1)
+    features = np.flatnonzero(np.abs(z[:size]) > settings.l1)
     return ToxicityModel(features, weights(features), float(weights(size)))
 
 
@@ -102,12 +124,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [b""] * batch.num_rows
-            for first, owner, features in text_features(batch.column("text")):
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(1, owner.max(initial=0) + 1))
-                for at, part in enumerate(np.split(features[order].astype(np.int32), cuts), first):
-                    found[at] = np.unique(part).tobytes()
+            found = [features.tobytes() for features in distinct_features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column("label")], ["features", "label"])
 
     def fit(table: pa.Table) -> pa.Table:
