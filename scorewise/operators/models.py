@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.operators.domains import SCORE, TRAIN, DomainSpec, get_domain
@@ -181,7 +181,8 @@ _LOADED: dict[str, tuple[str, PipelineModel]] = {}
 
 def model_version(path: str) -> str:
     """What tells a saved pipeline from any other: its description with the id and time of the fit."""
-    return _active_session().read.text(f"{path}/metadata").first()[0]
+    # Models are also loaded in threads, which have no active session of their own.
+    return SparkSession.builder.getOrCreate().read.text(f"{path}/metadata").first()[0]
 
 
 def load_model(path: str) -> PipelineModel:
@@ -193,7 +194,6 @@ def load_model(path: str) -> PipelineModel:
 
 
 def _active_session():
-    from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError("no active Spark session")
