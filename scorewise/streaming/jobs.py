@@ -31,6 +31,8 @@ from scorewise.sources import current_table, landing, score_store, storage
 LINE_SCHEMA = ("line_id bigint, source_file string, line_no bigint, "
                "landed_at timestamp, line string")
 SCORE_SCHEMA = "id bigint, domain string, score double, run_id string, scored_at timestamp"
+#: Lines of a batch that are worth a task of their own, about a second's work.
+LINES_PER_TASK = 5_000
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str,
@@ -62,6 +64,12 @@ def read_batches(spark: SparkSession, out: str, table: str, schema: str | None =
     return spark.read.parquet(path)
 
 
+def _over_cores(lines: DataFrame) -> DataFrame:
+    """A batch dealt out to the cluster's cores: a few large files would keep only a few of them busy."""
+    parts = min(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_PER_TASK + 1)
+    return lines.repartition(parts)
+
+
 def _start(df: DataFrame, fn, checkpoint: str, name: str, available_now: bool, out: str,
            tables: tuple[str, ...], output_mode: str = "append") -> StreamingQuery:
     for table in tables:
@@ -87,7 +95,7 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, out: str, checkpoin
     lines = read_landing(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = landing.classify_lines(batch, layout).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = landing.classify_lines(_over_cores(batch), layout).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             typed = landing.typed_rows(classified, layout, keep=("source_file", "line_no"))
             _write_batch(typed, out, "typed", batch_id)
@@ -193,7 +201,7 @@ def scoring_stream(spark: SparkSession, landing_dir: str, model_base: str, out:
     lines = read_landing(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = landing.classify_lines(batch, landing.SCORING).persist(
+        classified = landing.classify_lines(_over_cores(batch), landing.SCORING).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
             typed = landing.typed_rows(classified, landing.SCORING)

@@ -84,3 +84,10 @@ def test_an_output_belongs_to_one_stream_and_checkpoint(spark, lines):
     jobs.quarantine_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/one").awaitTermination()
     with pytest.raises(storage.FolderExistsError):
         jobs.quarantine_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/two")
+
+
+def test_a_large_file_is_worked_on_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    batch = spark.range(0, cores * jobs.LINES_PER_TASK, 1, 1)
+    assert jobs._over_cores(batch).rdd.getNumPartitions() == cores
+    assert jobs._over_cores(batch.limit(10)).rdd.getNumPartitions() == 1
