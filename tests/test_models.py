@@ -207,3 +207,9 @@ def test_loaded_models_score_like_fitted_ones(spark, small):
     rows = mj.save_and_load_models(spark, small).collect()
     assert len(rows) == read_table(spark, small, "scoring_rows").count()
     assert all(row.rf_fitted == row.rf_loaded and row.gbt_fitted == row.gbt_loaded for row in rows)
+
+
+def test_trees_are_fitted_with_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert md._at_most_per_core(spark.range(0, 1000, 1, 5 * cores)).rdd.getNumPartitions() == cores
+    assert md._at_most_per_core(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == 1
