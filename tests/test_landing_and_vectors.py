@@ -129,7 +129,7 @@ def test_good_lines_are_trimmed_without_a_function_per_field(spark):
     fields = ["7", " 1.5", "2\u00a0", "\t-3e2 ", *["4"] * 118, "NaN ", "\u20030.5"]
     lines = spark.createDataFrame([(1, "a.csv", 1, ",".join(fields)), (2, "a.csv", 2, ",".join(["8"] * 124))],
                                   "line_id bigint, source_file string, line_no bigint, line string")
-    typed = landing.read_lines(lines, landing.SCORING)
+    typed = landing.read_lines(lines, landing.SCORING, strict=False)
     first, second = typed.orderBy("line_id").collect()
     assert (first.id, first.attrs[:4], first.score, second.attrs) == ("7", [1.5, 2.0, -300.0, 4.0], 0.5, [8.0] * 122)
     assert first.attrs[121] != first.attrs[121]
