@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from scorewise.llm import exact_dedup, mixing, ngram_join, packing, queries, toxicity
 from scorewise.session import new_work_dir, read_table
 
+#: Words whose token ids a Python worker remembers: few, since workers keep them through all stages that follow.
+KNOWN_WORDS = 50_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
@@ -37,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's token ids in a training sequence."""
-    return packing.pack_documents(docs, keep_ids=True)
+    return packing.pack_documents(docs, keep_ids=True, known_words=KNOWN_WORDS)
 
 
 STAGES = [

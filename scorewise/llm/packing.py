@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewise.llm.numbering import number_rows
-from scorewise.llm.tokens import END_ID, encoder, tokenizer_path
+from scorewise.llm.tokens import END_ID, KNOWN_WORDS, encoder, tokenizer_path
 from scorewise.llm.workers import lean
 from scorewise.session import cut_lineage
 
@@ -164,7 +164,7 @@ def _places(plan: list[Filling]) -> tuple[np.ndarray, ...]:
 
 
 def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room: int,
-               end_id: int, keep_ids: bool) -> DataFrame:
+               end_id: int, keep_ids: bool, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Each document's pieces: id, piece, start, length, ids_crc32 and, if asked for, ids."""
     kind = documents.schema[id_col].dataType
     schema = T.StructType([
@@ -175,7 +175,7 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(path)
+        tokens = encoder(path, known_words)
         for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             rows, columns = [], ([], [], [], [], [])
             for row, text in enumerate(batch.column(1)):
@@ -199,7 +199,8 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
 
 def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer: str | None = None, room: int = SEQUENCE_TOKENS,
-                   end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
+                   end_id: int = END_ID, keep_ids: bool = False,
+                   known_words: int = KNOWN_WORDS) -> DataFrame:
     """Pack whole documents into as few sequences of ``room`` tokens as the plan finds.
 
     A document is its token ids and ``end_id``; only one longer than ``room``
@@ -211,10 +212,11 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A null or empty text is its end id alone. Every row is a document of its
     own, also if its id is null or comes again. No rows give no pieces. Other
-    columns are not read.
+    columns are not read. Python workers remember the ids of up to ``known_words``
+    words: fewer take less memory and more time, and give the same ids.
     """
     pieces = cut_lineage(cut_pieces(documents, id_col, text_col, tokenizer_path(tokenizer),
-                                    room, end_id, keep_ids))
+                                    room, end_id, keep_ids, known_words))
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     lengths, firsts, sequences, offsets = _places(plan_packing(counts, room))
     # One sortable number for a length and a number within it.

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
-#: Words and word parts that a Python worker remembers, and the longest kept: together some 250 MB.
+#: Words that a Python worker remembers, and as many word parts: together some 250 MB.
 KNOWN_WORDS = 600_000
-KNOWN_PARTS = 600_000
+#: The longest word kept.
 KNOWN_LENGTH = 48
 #: White space in which a space belongs to its neighbours, not to the next word.
 _RUN = re.compile(r"\s (?!\S)")
@@ -33,13 +33,13 @@ def tokenizer_path(path: str | None = None) -> str:
 class _Parts(dict):
     """Ids by word part as the tokenizer cuts them, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__()
-        self.model = tokenizer.model
+        self.model, self.most = tokenizer.model, most
 
     def __missing__(self, part: str) -> bytes:
         found = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(part)])
-        return _keep(self, part, found, KNOWN_PARTS)
+        return _keep(self, part, found, self.most)
 
 
 class _Words(dict):
@@ -48,7 +48,7 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, parts: _Parts, before: str):
         super().__init__()
         self.cut, self.parts, self.before = tokenizer.pre_tokenizer.pre_tokenize_str, parts, before
-        self.begin = _as_bytes(before)
+        self.begin, self.most = _as_bytes(before), parts.most
 
     def __missing__(self, word: str) -> bytes:
         stem, mark = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")
@@ -58,7 +58,7 @@ class _Words(dict):
                 found += self.parts[mark]
         else:
             found = b"".join([self.parts[part] for part, _ in self.cut(self.before + word)])
-        return _keep(self, word, found, KNOWN_WORDS)
+        return _keep(self, word, found, self.most)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -85,14 +85,14 @@ def _keep(known: dict, key: str, value: bytes, most: int) -> bytes:
 
 
 class Encoder:
-    """Encodes texts and remembers their words."""
+    """Encodes texts and remembers up to ``known_words`` of their words."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         if self.tokenizer.normalizer is not None:
             raise ValueError(f"{path} changes texts before it splits them; only vocabularies that keep them can be used")
-        parts = _Parts(self.tokenizer)
+        parts = _Parts(self.tokenizer, known_words)
         self.first, self.later = _Words(self.tokenizer, parts, ""), _Words(self.tokenizer, parts, " ")
 
     def encode(self, text: str | None) -> bytes:
@@ -107,7 +107,9 @@ class Encoder:
         return begin + b"".join(map(self.later.__getitem__, words[1:]))
 
 
-@functools.cache
-def encoder(path: str) -> Encoder:
+_shared_encoder = functools.cache(Encoder)
+
+
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> Encoder:
     """This worker process's encoder for a tokenizer file; its tasks share what it remembers."""
-    return Encoder(path)
+    return _shared_encoder(path, known_words)

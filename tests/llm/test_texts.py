@@ -50,6 +50,14 @@ def test_encoder_gives_the_ids_of_the_whole_text(text):
     assert ids == plain_ids(text)[:-1].tobytes()
 
 
+def test_an_encoder_remembers_no_more_words_than_asked_for():
+    few = tokens.encoder(tokens.tokenizer_path(), 5)
+    for text in (" ".join(f"word{n % 40}. and-{n % 7}" for n in range(200)), "a b c d e f g a b c"):
+        ids = whole_tokenizer(tokens.tokenizer_path()).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(few.encode(text), dtype="<u4").tolist() == ids
+        assert max(map(len, (few.first, few.later, few.later.parts))) <= 5
+
+
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="aAb \n\x0bé", max_size=30)), max_size=6))
 @settings(max_examples=200, deadline=None)
 def test_shingle_sets_have_the_size_of_plain_ones(texts):
