@@ -134,3 +134,15 @@ def test_good_lines_are_trimmed_without_a_function_per_field(spark):
     assert (first.id, first.attrs[:4], first.score, second.attrs) == ("7", [1.5, 2.0, -300.0, 4.0], 0.5, [8.0] * 122)
     assert first.attrs[121] != first.attrs[121]
     assert "transform(" not in typed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_short_pattern_finds_plain_lines_and_no_bad_ones(spark):
+    plain = ["1", "-2.50", "+3.", "4e5", "6.7E-8", "NaN", "-Infinity"]
+    other = [" 1", ".5", "1\t"]  # good too, but left to the full pattern
+    bad = ["", "1 2", "1e", "--1", "nan", "1.2.3", "x", "1\n2", "1,1"]
+    texts = [",".join(["0"] * at + [field] + ["0"] * (122 - at)) for field in plain + other + bad for at in (0, 60, 122)]
+    short = F.col("line").rlike(landing.plain_line_pattern(123))
+    found = spark.createDataFrame([(text,) for text in texts], "line string").select(
+        short, landing.is_good_line(landing.TRAINING)).collect()
+    each = [(True, True)] * len(plain) + [(False, True)] * len(other) + [(False, False)] * len(bad)
+    assert [tuple(row) for row in found] == [one for one in each for _ in range(3)]
