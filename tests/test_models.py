@@ -213,3 +213,5 @@ def test_trees_are_fitted_with_no_more_tasks_than_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert md._at_most_per_core(spark.range(0, 1000, 1, 5 * cores)).rdd.getNumPartitions() == cores
     assert md._at_most_per_core(spark.range(0, 1000, 1, 1)).rdd.getNumPartitions() == 1
+    many = md._at_most_per_core(spark.range(0, cores * md.ROWS_PER_CORE, 1, 1))
+    assert many.rdd.glom().map(len).collect() == [md.ROWS_PER_CORE] * cores
