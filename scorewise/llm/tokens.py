@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,8 +22,11 @@ END_ID = 2
 KNOWN_WORDS = 600_000
 #: The longest word kept.
 KNOWN_LENGTH = 48
+#: Two words with a line end between them, and how the vocabulary writes that.
+_LINES = re.compile(r"(\S+)\n(\S+)")
+_LINE_END = "\u010a"
 #: White space in which a space belongs to its neighbours, not to the next word.
-_RUN = re.compile(r"\s (?!\S)")
+_RUN = re.compile(r" (?!\S)(?<=\s )")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -35,27 +39,33 @@ class _Parts(dict):
 
     def __init__(self, tokenizer: Tokenizer, most: int):
         super().__init__()
-        self.model, self.most = tokenizer.model, most
+        self.tokenize, self.most = tokenizer.model.tokenize, most
+        self.octets = [number.to_bytes(4, "little") for number in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def __missing__(self, part: str) -> bytes:
-        found = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(part)])
+        octets = self.octets
+        found = b"".join([octets[token.id] for token in self.tokenize(part)])
         return _keep(self, part, found, self.most)
 
 
 class _Words(dict):
-    """Ids by word, each word led by ``before``."""
+    """Ids by word, each word led by ``before``; ``lines`` has words at the beginning of a line."""
 
-    def __init__(self, tokenizer: Tokenizer, parts: _Parts, before: str):
+    def __init__(self, tokenizer: Tokenizer, parts: _Parts, before: str, lines: _Words | None = None):
         super().__init__()
         self.cut, self.parts, self.before = tokenizer.pre_tokenizer.pre_tokenize_str, parts, before
         self.begin, self.most = _as_bytes(before), parts.most
+        self.lines = self if lines is None else lines
+        self.plain = [part for part, _ in self.cut("a.*\nb")] == ["a", ".*", _LINE_END, "b"]
 
     def __missing__(self, word: str) -> bytes:
-        stem, mark = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")
-        if stem.isalpha():  # letters are one part, and so is a mark after them
+        stem = word.rstrip(punctuation)
+        if self.plain and stem.isalpha():  # letters are one part, and so are the marks after them
             found = self.parts[self.begin + (stem if stem.isascii() else _as_bytes(stem))]
-            if mark:
-                found += self.parts[mark]
+            if len(stem) < len(word):
+                found += self.parts[word[len(stem):]]
+        elif self.plain and (lines := _LINES.fullmatch(word)):  # a line end is a part, and a new line begins like a text
+            found = self[lines[1]] + self.parts[_LINE_END] + self.lines[lines[2]]
         else:
             found = b"".join([self.parts[part] for part, _ in self.cut(self.before + word)])
         return _keep(self, word, found, self.most)
@@ -93,7 +103,8 @@ class Encoder:
         if self.tokenizer.normalizer is not None:
             raise ValueError(f"{path} changes texts before it splits them; only vocabularies that keep them can be used")
         parts = _Parts(self.tokenizer, known_words)
-        self.first, self.later = _Words(self.tokenizer, parts, ""), _Words(self.tokenizer, parts, " ")
+        self.first = _Words(self.tokenizer, parts, "")
+        self.later = _Words(self.tokenizer, parts, " ", self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` (null: empty) as little-endian unsigned 32-bit numbers."""

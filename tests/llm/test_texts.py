@@ -50,6 +50,13 @@ def test_encoder_gives_the_ids_of_the_whole_text(text):
     assert ids == plain_ids(text)[:-1].tobytes()
 
 
+def test_words_with_marks_and_line_ends_need_no_general_splitting():
+    encoder = tokens.Encoder(tokens.tokenizer_path())
+    encoder.first.cut = encoder.later.cut = None
+    text = "One line ends!!\nThe next one, too...\nVoilà?)"
+    assert encoder.encode(text) == plain_ids(text)[:-1].tobytes()
+
+
 def test_an_encoder_remembers_no_more_words_than_asked_for():
     few = tokens.encoder(tokens.tokenizer_path(), 5)
     for text in (" ".join(f"word{n % 40}. and-{n % 7}" for n in range(200)), "a b c d e f g a b c"):
