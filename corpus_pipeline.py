@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm import exact_dedup, mixing, ngram_join, packing, queries, toxicity
+from scorewise.llm import exact_dedup, mixing, ngram_join, packing, queries, removal, toxicity
 from scorewise.session import new_work_dir, read_table
 
 #: Words whose token ids a Python worker remembers: few, since workers keep them through all stages that follow.
@@ -57,6 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_work_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with removal.written_for_now(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,7 +166,7 @@ def _places(plan: list[Filling]) -> tuple[np.ndarray, ...]:
 
 def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room: int,
                end_id: int, keep_ids: bool, known_words: int = KNOWN_WORDS) -> DataFrame:
-    """Each document's pieces: id, piece, start, length, ids_crc32 and, if asked for, ids."""
+    """Each document's pieces: id, piece, start, length, ids_crc32 and, if asked for, ids, compressed with zstandard."""
     kind = documents.schema[id_col].dataType
     schema = T.StructType([
         T.StructField(id_col, kind), T.StructField("piece", T.IntegerType()),
@@ -175,7 +176,7 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(path, known_words)
+        tokens, squeeze = encoder(path, known_words), zstandard.ZstdCompressor(level=1).compress
         for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             rows, columns = [], ([], [], [], [], [])
             for row, text in enumerate(batch.column(1)):
@@ -185,7 +186,8 @@ def cut_pieces(documents: DataFrame, id_col: str, text_col: str, path: str, room
                 while begin < total:
                     part = ids[4 * begin:4 * stop]
                     rows.append(row)
-                    for column, value in zip(columns, (piece, begin, stop - begin, zlib.crc32(part), part), strict=True):
+                    made = (piece, begin, stop - begin, zlib.crc32(part), squeeze(part) if keep_ids else None)
+                    for column, value in zip(columns, made, strict=True):
                         column.append(value)
                     begin, stop, piece = stop, stop + room, piece + 1
             made = [pa.array(column, kind) for column, kind in
@@ -225,11 +227,15 @@ def pack_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                            T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             number = batch.column("_number").to_numpy()
             run = np.searchsorted(begins, (batch.column("length").to_numpy() << 44) + number, "right") - 1
             made = [pa.array(sequences[run] + number - firsts[run]), pa.array(offsets[run])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], schema.fieldNames())
+            columns = batch.columns[:-1]
+            if keep_ids:  # written to disk and shuffled in less than half of their size
+                columns[-1] = pa.array([expand(ids.as_py()) for ids in columns[-1]], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, *made], schema.fieldNames())
 
     numbered = number_rows(pieces, ["length"], [id_col, "piece", "ids_crc32"], "_number")
     return numbered.select(*pieces.columns, F.col("_number")).mapInArrow(lean(place), schema)

@@ -8,18 +8,44 @@ marked ones, the dropped rows and a few others, meet the exact list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.session import new_work_dir
 
 #: Bits that mark rows; they bound what each executor gets of them (4 MB).
 MARKS = 1 << 25
+#: Folders that ``written`` has made since ``written_for_now`` began.
+_FOR_NOW: ContextVar[list[str] | None] = ContextVar("_FOR_NOW", default=None)
+
+
+@contextmanager
+def written_for_now(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``written`` makes in this block when it ends.
+
+    For jobs whose result is saved within the block: what they wrote on the
+    way, whole texts among it, would fill the disks through all later jobs.
+    """
+    before = _FOR_NOW.set(made := [])
+    try:
+        yield
+    finally:
+        _FOR_NOW.reset(before)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def written(table: DataFrame, purpose: str) -> DataFrame:
     """The table, written to the shared folder and read again: its size is known and its rows are fixed."""
-    table.write.parquet(path := new_work_dir(table.sparkSession, purpose))
+    path = new_work_dir(table.sparkSession, purpose)
+    if (made := _FOR_NOW.get()) is not None:
+        made.append(path)
+    table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from scorewise.llm import exact_dedup, ngram_join, packing, pii, queries, removal, sharding, token_files, tokens, words
-from scorewise.session import new_work_dir
+from scorewise.session import new_work_dir, shared_dir
 
 
 def rows_of(table):
@@ -120,6 +120,24 @@ def test_packing_places_every_piece(odd_documents):
     check_packing(found, [(row.doc_id, row.text) for row in odd_documents.collect()], 1024)
 
 
+def test_token_ids_wait_for_their_places_in_less_than_half_their_size(odd_documents):
+    pieces = rows_of(packing.cut_pieces(odd_documents, "doc_id", "text", tokens.tokenizer_path(), 1024, 2, keep_ids=True))
+    assert sum(len(row["ids"]) for row in pieces) < 4 * sum(row["length"] for row in pieces) / 2
+
+
+def test_tables_written_on_the_way_are_deleted_with_the_result_saved(spark, odd_documents, tmp_path):
+    def tables():
+        return set(os.listdir(f"{shared_dir(spark).removeprefix('file:')}/scorewise"))
+
+    kept = removal.written(odd_documents, "kept")
+    before = tables()
+    with removal.written_for_now(spark):
+        corpus_pipeline.drop_near_copies(spark, odd_documents, "").write.parquet(f"{tmp_path}/result")
+        assert any(name.startswith("rows-") for name in tables() - before)
+    assert not any(name.startswith("rows-") for name in tables() - before)
+    assert kept.count() == odd_documents.count() and spark.read.parquet(f"{tmp_path}/result").count()
+
+
 def test_pipeline_ends_in_token_ids(spark, odd_documents):
     found = rows_of(corpus_pipeline.pack_sequences(spark, odd_documents, ""))
     ids = sorted(token for row in found for token in np.frombuffer(row["ids"], dtype="<u4").tolist())
