@@ -30,6 +30,16 @@ def test_settings_are_the_established_ones(fitted):
     assert weights[0] == 1.0 and all(w == 0.1 for w in weights[1:])
 
 
+def test_a_forest_caches_its_rows_nodes_and_stays_the_same(spark, small, fitted):
+    settings = md.TreeSettings(rf=md.RF_PARAMS | {"cacheNodeIds": False})
+    plain = md.fit_domain(read_table(spark, small, "training_rows"), "relation", "cust_id", "uid_flag", settings=settings, kinds=("rf",))
+    plain.holdout.unpersist()
+    forests = [one.model.stages[3] for one in (fitted, plain)]
+    assert [forest.getCacheNodeIds() for forest in forests] == [True, False]
+    first, second = (forest.toDebugString.split("\n", 1)[1] for forest in forests)
+    assert first == second
+
+
 def test_feature_order_travels_with_model(fitted):
     assembler = fitted.model.stages[1]
     assert assembler.getInputCols() == [f"relation__{f}" for f in get_domain("relation").features]
